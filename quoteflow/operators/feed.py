@@ -56,15 +56,22 @@ def poll_market_state(kept: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_quotes")))
 
 
-def detect_market_close(states: DataFrame) -> DataFrame:
+def detect_market_close(states: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Compare each poll's state with the feed's previous poll that had quotes.
 
     ``action`` is ``open`` unless the state is exactly CLOSED; the first CLOSED poll after a
     non-closed one (or at start-up) is the ``edge``, and later CLOSED polls are ``drop``.
+    ``carried`` holds (feed_id, market_state) left by an earlier run; without a row a feed
+    starts from the empty state.
     """
     with_prev = with_neighbor(states, ["feed_id"], ["poll_id"], ["market_state"], "_prev",
                               F.floor(F.col("poll_id") / POLL_CHUNK))
-    prev = F.coalesce(F.col("_prev").getField("market_state"), F.lit(""))
+    if carried is not None:
+        with_prev = with_prev.join(
+            carried.select("feed_id", F.col("market_state").alias("_carried")), "feed_id", "left")
+    else:
+        with_prev = with_prev.withColumn("_carried", F.lit(None).cast("string"))
+    prev = F.coalesce(F.col("_prev").getField("market_state"), F.col("_carried"), F.lit(""))
     return with_prev.select(
         "feed_id", "poll_id", "market_state", prev.alias("prev_state"),
         F.when(F.col("market_state") != CLOSED, "open")

@@ -13,36 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.fields import CLOSED, FEED_FIELDS
-from quoteflow.functions.sequence import with_neighbor
+from quoteflow.functions.fields import FEED_FIELDS
 from quoteflow.operators.board import movers_board
-from quoteflow.operators.feed import (POLL_CHUNK, encode_messages, filter_watchlist,
+from quoteflow.operators.feed import (detect_market_close, encode_messages, filter_watchlist,
                                       poll_market_state, route_quotes)
 from quoteflow.sources.responses import distinct_polls, flatten_quotes, parse_responses
 
 MESSAGE_COLUMNS = ["poll_id", "pos", "topic", "copy_no", "msg_key", "msg_value"]
 
 
-def gate_polls(states: DataFrame, carried: DataFrame | None = None) -> DataFrame:
-    """Close detection per feed, starting from each feed's state at the end of an earlier run.
-
-    ``carried`` holds (feed_id, market_state) of the last gated poll of a previous run; a feed
-    without a row starts from the empty state.
-    """
-    with_prev = with_neighbor(states, ["feed_id"], ["poll_id"], ["market_state"], "_prev",
-                              F.floor(F.col("poll_id") / POLL_CHUNK))
-    if carried is not None:
-        with_prev = with_prev.join(
-            carried.select("feed_id", F.col("market_state").alias("_carried")), "feed_id", "left")
-    else:
-        with_prev = with_prev.withColumn("_carried", F.lit(None).cast("string"))
-    prev = F.coalesce(F.col("_prev").getField("market_state"), F.col("_carried"), F.lit(""))
-    return with_prev.select(
-        "feed_id", "poll_id", "market_state", prev.alias("prev_state"),
-        F.when(F.col("market_state") != CLOSED, "open").when(prev != CLOSED, "edge")
-         .otherwise("drop").alias("action"))
-
-
 def last_gate_state(actions: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Each feed's state after its last gated poll, to carry into the next run."""
     last = actions.groupBy("feed_id").agg(
@@ -63,7 +42,7 @@ def poll_to_topic(responses: DataFrame, watchlist: DataFrame, live_topics: Seque
     """
     parsed = parse_responses(distinct_polls(responses))
     kept = filter_watchlist(flatten_quotes(parsed), watchlist)
-    actions = gate_polls(poll_market_state(kept), carried)
+    actions = detect_market_close(poll_market_state(kept), carried)
     routed = route_quotes(kept, actions, live_topics, eod_topics, repeat_close)
     messages = encode_messages(routed, fields).select(*MESSAGE_COLUMNS)
     unreadable = parsed.where(~F.col("readable")).select("poll_id", "feed_id", "polled_at", "body")
