@@ -42,10 +42,13 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a writing query, under the session's checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for writing queries")
+    """A fresh folder for one run of a writing query.
+
+    It lies under the session's checkpoint folder, or the warehouse folder when none is set;
+    both name shared storage on a cluster.
+    """
+    base = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/quoteflow_work")
     return f"{base.rstrip('/')}/quoteflow/{name}/{uuid.uuid4().hex}"
 
 
@@ -283,14 +286,14 @@ def topic_to_tables(spark, root):
 
 
 def seed_store(store: QuoteStore, live: DataFrame, history: DataFrame) -> None:
-    """Start a store from existing live and history tables as its batch 0."""
+    """Start a store from existing live and history tables, stored as batch -1."""
     store.ensure_tables()
     store.append_history(
         history.withColumn("seq", F.lit(None).cast("bigint"))
         .withColumn("quote_epoch", ms.quote_epoch(F.col("fields")))
-        .withColumn("quote_date", F.to_date(F.timestamp_seconds("quote_epoch"))), 0)
-    store.write_live(live, 0)
-    store.commit(0, 0, None)
+        .withColumn("quote_date", ms.quote_date(F.col("quote_epoch"))), -1)
+    store.write_live(live, -1)
+    store.commit(-1, -1, None)
 
 
 # -- stored tables and views ---------------------------------------------------------------
@@ -454,7 +457,7 @@ def live_board_from_log(spark, root):
 
 # -- streams -------------------------------------------------------------------------------
 def _stream(spark, root, name, schema):
-    return spark.readStream.schema(schema).parquet(f"{root}/{name}.parquet")
+    return rs.stream_files(spark, f"{root}/{name}.parquet", schema)
 
 
 def _run(query) -> None:

@@ -93,9 +93,14 @@ def reject_reason() -> Column:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per seq; rows sharing a seq are exact copies of one landing."""
+    """One row per seq; rows sharing a seq are exact copies of one landing.
+
+    On a stream the de-duplication state is bounded by a one-day watermark on landing time.
+    """
     if messages.isStreaming:
-        return messages.withWatermark("ingest_ts", "1 day").dropDuplicates(["seq", "ingest_ts"])
+        return (messages.withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
+                .withWatermark("_event_ts", "1 day")
+                .dropDuplicates(["seq", "_event_ts"]).drop("_event_ts"))
     return messages.dropDuplicates(["seq"])
 
 
@@ -148,10 +153,15 @@ def quote_epoch(fields: Column) -> Column:
     return as_whole(fields.getItem(QUOTE_TIME))
 
 
+def quote_date(epoch: Column) -> Column:
+    """The UTC calendar date of epoch seconds, whatever the session time zone."""
+    return F.to_date(F.timestamp_add("SECOND", epoch, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+
+
 def history_rows(records: DataFrame) -> DataFrame:
     """Accepted records shaped as history rows: key, fields, quote time and quote date."""
     return (history_record_ids(records)
             .withColumn("quote_epoch", quote_epoch(F.col("fields")))
-            .withColumn("quote_date", F.to_date(F.timestamp_seconds("quote_epoch")))
+            .withColumn("quote_date", quote_date(F.col("quote_epoch")))
             .select("seq", "record_id", "symbol", "fields", "ingest_ts", "quote_epoch", "quote_date"))
 

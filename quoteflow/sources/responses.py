@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructField,
@@ -27,21 +29,32 @@ def read_responses(spark: SparkSession, path: str, streaming: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed poll response files as a batch or a file stream, never inferring the schema."""
     if streaming:
-        reader = spark.readStream.schema(RESPONSE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return stream_files(spark, path, RESPONSE_SCHEMA, max_files_per_trigger)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
+def stream_files(spark: SparkSession, path: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder, or over one local file by its name in its folder."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def distinct_polls(responses: DataFrame) -> DataFrame:
     """One row per poll_id; repeated landings of a poll are exact copies.
 
     On a stream the de-duplication state is bounded by a watermark on the poll time.
     """
     if responses.isStreaming:
-        return (responses.withWatermark("polled_at", "1 day")
-                .dropDuplicates(["poll_id", "polled_at"]))
+        return (responses.withColumn("_event_ts", F.col("polled_at").cast("timestamp"))
+                .withWatermark("_event_ts", "1 day")
+                .dropDuplicates(["poll_id", "_event_ts"]).drop("_event_ts"))
     return responses.dropDuplicates(["poll_id"])
 
 
