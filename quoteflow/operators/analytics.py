@@ -54,12 +54,12 @@ def history_with_live(history: DataFrame, live: DataFrame, how: str = "left") ->
 
 def history_for_live(history: DataFrame, live: DataFrame, predicate: Column) -> DataFrame:
     """History rows of the symbols of live rows matching ``predicate``; never multiplied."""
-    return history.join(live.where(predicate).select("symbol"), "symbol", "left_semi")
+    return history.join(live.where(predicate).select("symbol"), "symbol", "left_semi").select(*history.columns)
 
 
 def live_for_history(live: DataFrame, history: DataFrame, predicate: Column) -> DataFrame:
     """Live rows of the symbols of history rows matching ``predicate``; each live row once."""
-    return live.join(history.where(predicate).select("symbol"), "symbol", "left_semi")
+    return live.join(history.where(predicate).select("symbol"), "symbol", "left_semi").select(*live.columns)
 
 
 LIVE_BOARD_COLUMNS = ["symbol", "prev_close", "change", "change_pct", "currency", "volume"]
@@ -101,9 +101,13 @@ def sum_prices(view: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
                                  F.sum("price").cast("decimal(38,2)").alias("sum_price"))
 
 
+def _mean(c: str) -> Column:
+    """Mean of the non-null values as a double, from the exact decimal sum."""
+    return F.sum(c).cast("double") / F.count(c)
+
+
 def avg_low_open(view: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    return view.groupBy(*by).agg(F.avg("day_low").cast("double").alias("avg_day_low"),
-                                 F.avg("open_price").cast("double").alias("avg_open"))
+    return view.groupBy(*by).agg(_mean("day_low").alias("avg_day_low"), _mean("open_price").alias("avg_open"))
 
 
 def count_history(view: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -124,7 +128,7 @@ def rollup_by_year(view: DataFrame) -> DataFrame:
         F.sum("prev_close").cast("decimal(38,2)").alias("sum_prev_close"),
         F.sum("price").cast("decimal(38,2)").alias("sum_price"),
         F.sum("volume").cast("bigint").alias("sum_volume"),
-        F.avg("price").cast("double").alias("avg_price"))
+        _mean("price").alias("avg_price"))
 
 
 def symbol_domain(view: DataFrame, start=None, end=None) -> DataFrame:
@@ -205,3 +209,91 @@ def history_gaps(view: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
                  F.min("quote_ts").alias("first_ts"), F.max("quote_ts").alias("last_ts"))
             .select("symbol", "trade_date", "n_points", F.col("_best.g").cast("bigint").alias("max_gap_s"),
                     F.col("_best.start").alias("gap_start"), "first_ts", "last_ts"))
+
+
+# Reference SQL (DuckDB dialect) for the dashboard queries, over the typed history view
+# ``hv`` and live view ``lv`` of the stored tables; used by the tests.
+def _with_views(body: str) -> str:
+    from quoteflow.operators.views import HISTORY_VIEW_SQL, LIVE_VIEW_SQL
+    return f"WITH hv AS ({HISTORY_VIEW_SQL}),\nlv AS ({LIVE_VIEW_SQL})\n{body}"
+
+
+_RANGE = "quote_ts BETWEEN TIMESTAMP '2026-03-05 13:30:00' AND TIMESTAMP '2026-03-20 21:00:00'"
+_DAY = "quote_ts BETWEEN TIMESTAMP '2026-03-10 00:00:00' AND TIMESTAMP '2026-03-10 23:59:59'"
+_NY_DATE = "CAST(timezone('America/New_York', timezone('UTC', quote_ts)) AS DATE)"
+
+FILTER_SYMBOL_SQL = _with_views("SELECT * FROM hv WHERE symbol IN ('QVX', 'QMB')")
+FILTER_TIME_RANGE_SQL = _with_views(f"SELECT * FROM hv WHERE {_RANGE}")
+HIGH_LOW_DIFF_SQL = _with_views(
+    "SELECT record_id, symbol, CAST(day_high - day_low AS DECIMAL(38,2)) AS high_low_diff FROM hv")
+CLOSE_OPEN_DIFF_SQL = _with_views(
+    "SELECT record_id, symbol, CAST(prev_close - open_price AS DECIMAL(38,2)) AS close_open_diff FROM hv")
+HISTORY_WITH_LIVE_SQL = _with_views(
+    "SELECT h.record_id, h.symbol, h.quote_ts, h.price, l.prev_close AS prev_close_live, "
+    "l.price AS price_live, l.change AS change_live, l.change_pct AS change_pct_live, "
+    "l.currency AS currency_live, l.quote_ts AS quote_ts_live, l.volume AS volume_live "
+    "FROM hv h LEFT JOIN lv l ON h.symbol = l.symbol")
+HISTORY_FOR_LIVE_SQL = _with_views(
+    "SELECT * FROM hv WHERE symbol IN (SELECT symbol FROM lv WHERE symbol IN ('QVX', 'QMB') "
+    "AND currency = 'USD')")
+LIVE_FOR_HISTORY_SQL = _with_views(
+    "SELECT * FROM lv WHERE symbol IN (SELECT symbol FROM hv WHERE change_pct >= 10)")
+LIVE_BOARD_SQL = _with_views(
+    "SELECT DISTINCT symbol, prev_close, change, change_pct, currency, volume FROM lv")
+PRICE_HISTORY_SQL = _with_views(
+    f"SELECT DISTINCT quote_ts, price FROM hv WHERE symbol = 'QVX' AND {_RANGE} AND price IS NOT NULL")
+INTRADAY_PRICES_SQL = _with_views(
+    f"SELECT DISTINCT quote_ts, price FROM hv WHERE symbol = 'QVX' AND {_DAY} AND price IS NOT NULL")
+ALL_PRICE_POINTS_SQL = _with_views(
+    "SELECT DISTINCT quote_ts, price FROM hv WHERE quote_ts IS NOT NULL AND price IS NOT NULL")
+SUM_SPREADS_SQL = _with_views(
+    "SELECT symbol, CAST(sum(day_high - day_low) AS DECIMAL(38,2)) AS sum_high_low, "
+    "CAST(sum(prev_close - open_price) AS DECIMAL(38,2)) AS sum_close_open FROM hv GROUP BY symbol")
+SUM_PRICES_SQL = _with_views(
+    "SELECT symbol, CAST(sum(prev_close) AS DECIMAL(38,2)) AS sum_prev_close, "
+    "CAST(sum(price) AS DECIMAL(38,2)) AS sum_price FROM hv GROUP BY symbol")
+AVG_LOW_OPEN_SQL = _with_views(
+    "SELECT symbol, CAST(sum(day_low) AS DOUBLE) / count(day_low) AS avg_day_low, "
+    "CAST(sum(open_price) AS DOUBLE) / count(open_price) AS avg_open FROM hv GROUP BY symbol")
+COUNT_HISTORY_SQL = _with_views("SELECT symbol, count(*) AS n_rows FROM hv GROUP BY symbol")
+UNIQUE_PRICE_SQL = _with_views(
+    "SELECT symbol, CASE WHEN min(price) = max(price) THEN min(price) END AS price, "
+    "coalesce(min(price) <> max(price), false) AS is_mixed FROM hv GROUP BY symbol")
+ROLLUP_BY_YEAR_SQL = _with_views(
+    "SELECT CAST(year(quote_ts) AS INTEGER) AS year, count(*) AS n_rows, "
+    "CAST(sum(prev_close) AS DECIMAL(38,2)) AS sum_prev_close, CAST(sum(price) AS DECIMAL(38,2)) AS sum_price, "
+    "CAST(sum(volume) AS BIGINT) AS sum_volume, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price "
+    "FROM hv GROUP BY 1")
+SYMBOL_DOMAIN_SQL = _with_views(f"SELECT DISTINCT symbol FROM hv WHERE {_RANGE}")
+PRICE_STEPS_SQL = _with_views(
+    "SELECT symbol, quote_ts AS valid_from, price, "
+    "lead(quote_ts) OVER (PARTITION BY symbol ORDER BY quote_ts, price) AS valid_to "
+    "FROM (SELECT DISTINCT symbol, quote_ts, price FROM hv WHERE quote_ts IS NOT NULL AND price IS NOT NULL)")
+LIVE_HISTORY_DRIFT_SQL = _with_views(
+    "SELECT coalesce(l.symbol, h.symbol) AS symbol, l.quote_ts AS live_ts, l.price AS live_price, "
+    "h.hist_ts, h.hist_price, coalesce(h.hist_ts > l.quote_ts OR (l.quote_ts IS NULL AND h.hist_ts IS NOT NULL), "
+    "false) AS lags FROM lv l FULL JOIN (SELECT s.symbol, m.hist_ts, m.hist_price FROM "
+    "(SELECT DISTINCT symbol FROM hv) s LEFT JOIN (SELECT symbol, max(quote_ts) AS hist_ts, "
+    "max(price) FILTER (WHERE quote_ts = mx) AS hist_price FROM (SELECT *, max(quote_ts) OVER "
+    "(PARTITION BY symbol) AS mx FROM hv WHERE quote_ts IS NOT NULL) GROUP BY symbol) m "
+    "ON s.symbol IS NOT DISTINCT FROM m.symbol) h ON l.symbol = h.symbol")
+DAILY_PRICE_RANGE_SQL = _with_views(
+    f"SELECT symbol, {_NY_DATE} AS trade_date, count(*) AS n_rows, min(price) AS min_price, "
+    "max(price) AS max_price, min(quote_ts) AS first_ts, max(quote_ts) AS last_ts "
+    "FROM hv WHERE quote_ts IS NOT NULL GROUP BY 1, 2")
+HISTORY_GAPS_SQL = _with_views(
+    "SELECT symbol, trade_date, count(*) AS n_points, max(gap) AS max_gap_s, "
+    "min(prev_ts) FILTER (WHERE gap = mg) AS gap_start, min(quote_ts) AS first_ts, max(quote_ts) AS last_ts "
+    "FROM (SELECT *, max(gap) OVER (PARTITION BY symbol, trade_date) AS mg FROM "
+    "(SELECT *, CAST(epoch(quote_ts) - epoch(prev_ts) AS BIGINT) AS gap FROM "
+    "(SELECT *, lag(quote_ts) OVER (PARTITION BY symbol, trade_date ORDER BY quote_ts) AS prev_ts FROM "
+    f"(SELECT DISTINCT symbol, {_NY_DATE} AS trade_date, quote_ts FROM hv WHERE quote_ts IS NOT NULL)))) "
+    "GROUP BY symbol, trade_date")
+DASHBOARD_SHEETS_SQL = _with_views(
+    "SELECT 'live' AS sheet, symbol, NULL::TIMESTAMP AS quote_ts, NULL::DECIMAL(38,2) AS price, prev_close, "
+    "change, change_pct, currency, volume FROM (SELECT DISTINCT symbol, prev_close, change, change_pct, "
+    "currency, volume FROM lv) "
+    "UNION ALL SELECT DISTINCT 'day', symbol, quote_ts, price, NULL, NULL, NULL, NULL, NULL FROM hv "
+    f"WHERE symbol = 'QVX' AND {_DAY} AND price IS NOT NULL "
+    "UNION ALL SELECT DISTINCT 'history', symbol, quote_ts, price, NULL, NULL, NULL, NULL, NULL FROM hv "
+    f"WHERE symbol = 'QVX' AND {_RANGE} AND price IS NOT NULL")

@@ -15,7 +15,6 @@ from quoteflow.functions.fields import (CHANGE, CHANGE_PCT, CURRENCY, DAY_HIGH,
 # Numbers as stored text: no surrounding blanks allowed; a bare trailing point ("2.") is fine.
 _STRICT_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _STRICT_INTEGER = r"^[+-]?\d+$"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Column name of the all-string live mapping -> feed field.
 LIVE_RAW_MAPPING = {
@@ -63,7 +62,7 @@ def to_whole(text: Column) -> Column:
 
 def to_quote_ts(text: Column, tz: str = "UTC") -> Column:
     """Epoch-seconds text as wall-clock time in ``tz`` (zone-less timestamp), else null."""
-    utc = F.timestamp_add("SECOND", to_whole(text), _EPOCH)
+    utc = F.timestamp_add("SECOND", to_whole(text), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
@@ -118,3 +117,54 @@ def sql_over_views(spark: SparkSession, df: DataFrame, name: str, sql: str) -> D
     """Register ``df`` under ``name`` and answer ``sql`` over it."""
     df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+# Reference SQL (DuckDB dialect) stating what the views return, over tables registered under
+# their own names; used by the tests to check the DataFrame versions.
+def _sql_number(x: str) -> str:
+    return f"regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+
+def _sql_money(x: str, rounding: str = "half_up") -> str:
+    exact = f"TRY_CAST({x} AS DECIMAL(38,18))"
+    cut = f"round({exact}, 2)" if rounding == "half_up" else f"trunc({exact} * 100) / 100"
+    return f"CASE WHEN {_sql_number(x)} THEN CAST({cut} AS DECIMAL(38,2)) END"
+
+
+def _sql_whole(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+def _sql_ts(x: str) -> str:
+    return f"make_timestamp({_sql_whole(x)} * 1000000)"
+
+
+def _sql_live_view(rounding: str) -> str:
+    cols = ",\n       ".join(f"{_sql_money(f'fields[{chr(39)}{src}{chr(39)}]', rounding)} AS {c}"
+                             for c, src in LIVE_DECIMALS.items())
+    return (f"SELECT symbol,\n       {cols},\n       fields['currency'] AS currency,\n"
+            f"       {_sql_ts(chr(39).join(['fields[', QUOTE_TIME, ']']))} AS quote_ts,\n"
+            f"       {_sql_whole(chr(39).join(['fields[', VOLUME, ']']))} AS volume\nFROM live_quotes")
+
+
+LIVE_VIEW_SQL = _sql_live_view("half_up")
+LIVE_VIEW_TRUNCATED_SQL = _sql_live_view("truncate")
+HISTORY_VIEW_SQL = (
+    "SELECT record_id, symbol,\n       "
+    + ",\n       ".join(f"{_sql_money(chr(39).join(['fields[', HISTORY_DECIMALS[c], ']']))} AS {c}"
+                        for c in ["prev_close", "change", "change_pct", "price"])
+    + ",\n       fields['currency'] AS currency,\n"
+    + f"       {_sql_ts(chr(39).join(['fields[', QUOTE_TIME, ']']))} AS quote_ts,\n       "
+    + ",\n       ".join(f"{_sql_money(chr(39).join(['fields[', HISTORY_DECIMALS[c], ']']))} AS {c}"
+                        for c in ["day_low", "day_high", "open_price"])
+    + f",\n       {_sql_whole(chr(39).join(['fields[', VOLUME, ']']))} AS volume\nFROM quote_history")
+LIVE_RAW_SQL = ("SELECT symbol AS id, " + ", ".join(f"fields['{f}'] AS {c}" for c, f in LIVE_RAW_MAPPING.items())
+                + " FROM live_quotes")
+HISTORY_RAW_SQL = ("SELECT record_id, fields['symbol'] AS sym, "
+                   + ", ".join(f"fields['{f}'] AS {c}" for c, f in HISTORY_RAW_MAPPING.items())
+                   + " FROM quote_history")
+LIVE_SNAPSHOT_SQL = ("SELECT symbol, " + ", ".join(f"fields['{f}'] AS {c}" for c, f in SNAPSHOT_MAPPING.items())
+                     + " FROM live_quotes")
+PREVIEW_LIVE_SQL = f"SELECT * FROM ({LIVE_VIEW_SQL}) ORDER BY symbol LIMIT 20"
+SNAPSHOT_QUERY_SQL = (f"SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS rank, * "
+                      f"FROM ({LIVE_SNAPSHOT_SQL}) ORDER BY symbol LIMIT 20")
