@@ -170,7 +170,8 @@ def export_snapshots(spark, root):
     out = scratch(spark, "export_snapshots")
     bd.export_snapshots(_kept(spark, root), out)
     written = (spark.read.text(out).select(F.col("poll_id").cast("bigint"), F.col("value").alias("line")))
-    return bd.snapshot_lines(_kept(spark, root)).join(written, ["poll_id", "line"], "left_semi")
+    return (bd.snapshot_lines(_kept(spark, root)).join(written, ["poll_id", "line"], "left_semi")
+            .select("poll_id", "line_no", "line"))
 
 
 def feed_poll_health(spark, root):

@@ -116,3 +116,35 @@ def encode_messages(quotes: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> D
         F.concat(F.lit('"'), F.coalesce(F.col("quote").getItem(f), F.lit("")), F.lit('"'))
         for f in fields])
     return quotes.withColumn("msg_key", F.lit(",".join(fields))).withColumn("msg_value", value)
+
+
+# Reference SQL (DuckDB dialect) for the feed operators; the tests check the DataFrame
+# versions against it. ``kept`` is the watchlist-filtered quotes.
+def _feed_sql(body: str) -> str:
+    from quoteflow.sources.responses import QUOTES_CTE
+    return f"""WITH {QUOTES_CTE},
+wl AS (SELECT DISTINCT feed_id, upper(trim(symbol)) AS symbol FROM watchlist),
+kept AS (SELECT * FROM quotes q WHERE symbol IS NOT NULL
+         AND EXISTS (SELECT 1 FROM wl WHERE wl.feed_id = q.feed_id AND wl.symbol = q.symbol)),
+states AS (SELECT feed_id, poll_id, arg_min(coalesce(json_extract_string(q, '$.marketState'), ''), pos) AS market_state,
+                  count(*) AS n_quotes FROM kept GROUP BY feed_id, poll_id),
+actions AS (SELECT feed_id, poll_id, market_state, prev_state,
+                   CASE WHEN market_state <> 'CLOSED' THEN 'open' WHEN prev_state <> 'CLOSED' THEN 'edge'
+                        ELSE 'drop' END AS action
+            FROM (SELECT *, coalesce(lag(market_state) OVER (PARTITION BY feed_id ORDER BY poll_id), '') AS prev_state
+                  FROM states))
+{body}"""
+
+
+FILTER_WATCHLIST_SQL = _feed_sql("SELECT feed_id, poll_id, pos, symbol FROM kept")
+POLL_MARKET_STATE_SQL = _feed_sql("SELECT * FROM states")
+DETECT_MARKET_CLOSE_SQL = _feed_sql("SELECT * FROM actions")
+ROUTE_QUOTES_SQL = _feed_sql("""
+SELECT k.feed_id, k.poll_id, k.pos, k.symbol, c.topic, c.copy_no
+FROM kept k JOIN actions a USING (feed_id, poll_id)
+JOIN (VALUES ('open', 'live-quotes', 1), ('edge', 'live-quotes', 1), ('edge', 'live-quotes', 2),
+             ('edge', 'eod-quotes', 1)) c(action, topic, copy_no) ON c.action = a.action""")
+FAN_OUT_TOPICS_SQL = """
+SELECT seq, t.topic, msg_key, msg_value
+FROM (SELECT DISTINCT ON (seq) * FROM quote_messages WHERE topic = 'live-quotes') m,
+     (VALUES ('live-quotes'), ('mirror-a'), ('mirror-b')) t(topic)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructField,
                                StructType, TimestampNTZType)
@@ -77,6 +77,33 @@ def unreadable_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("readable")).select("poll_id", "feed_id", "polled_at", "body")
 
 
+_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+
+
+def body_number_text(text: Column) -> Column:
+    """Undo the JSON reader's re-printing of numbers, giving the text the feed wrote.
+
+    Spark's JSON reader prints a JSON float in Java's form (``6.0E-4``, ``1.2345678E7``);
+    the feed writes the shortest round-trip form, positional for exponents -4 to 15 and
+    ``d.ddde-05`` otherwise. Only values in Java's exponent form are rewritten.
+    """
+    sign = F.regexp_extract(text, _JAVA_SCI, 1)
+    digits = F.concat(F.regexp_extract(text, _JAVA_SCI, 2), F.regexp_extract(text, _JAVA_SCI, 3))
+    digits = F.regexp_replace(digits, "(?<=.)0+$", "")
+    e = F.regexp_extract(text, _JAVA_SCI, 4).cast("int")
+    n = F.length(digits)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
+    whole = F.concat(sign, digits, F.repeat(F.lit("0"), F.greatest(e + 1 - n, F.lit(0))), F.lit(".0"))
+    rest = F.substring(digits, 2, 1000)
+    sci = F.concat(sign, F.substring(digits, 1, 1), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""),
+                   F.lit("e"), F.when(e < 0, "-").otherwise("+"), F.format_string("%02d", F.abs(e)))
+    mixed = F.concat(sign, F.substring(digits, 1, e + 1), F.lit("."),
+                     F.substring(digits, e + 2, 1000))
+    positional = (F.when(e < 0, small).when(n <= e + 1, whole).otherwise(mixed))
+    converted = F.when((e >= -4) & (e < 16), positional).otherwise(sci)
+    return F.when(text.rlike(_JAVA_SCI), converted).otherwise(text)
+
+
 def flatten_quotes(parsed: DataFrame) -> DataFrame:
     """One row per quote object of every readable poll, with its zero-based place ``pos``.
 
@@ -85,6 +112,7 @@ def flatten_quotes(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("readable"))
             .select("feed_id", "poll_id", "polled_at", F.posexplode("results").alias("pos", "quote"))
             .withColumn("pos", F.col("pos").cast("int"))
+            .withColumn("quote", F.transform_values("quote", lambda k, v: body_number_text(v)))
             .withColumn("symbol", F.col("quote").getItem("symbol"))
             .select("feed_id", "poll_id", "polled_at", "pos", "symbol", "quote"))
 
@@ -92,3 +120,22 @@ def flatten_quotes(parsed: DataFrame) -> DataFrame:
 def load_quotes(responses: DataFrame) -> DataFrame:
     """Distinct polls, parsed and flattened: the quotes every feed job starts from."""
     return flatten_quotes(parse_responses(distinct_polls(responses)))
+
+
+# Reference SQL (DuckDB dialect) for reading and flattening poll responses; the tests check
+# the DataFrame versions against it. ``quotes`` has one row per quote object with its JSON.
+READ_RESPONSES_SQL = """
+SELECT poll_id, feed_id, polled_at, body, readable,
+       CASE WHEN readable THEN CAST(json_array_length(vb, '$.quoteResponse.result') AS INTEGER) END AS n_results
+FROM (SELECT *, coalesce(json_type(vb, '$.quoteResponse.result') = 'ARRAY', false) AS readable
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb
+            FROM (SELECT DISTINCT ON (poll_id) * FROM poll_responses)))
+"""
+
+QUOTES_CTE = f"""parsed AS ({READ_RESPONSES_SQL}),
+quotes AS (
+  SELECT feed_id, poll_id, polled_at, CAST(i AS INTEGER) AS pos,
+         json_extract(vb, '$.quoteResponse.result[' || i || ']') AS q,
+         json_extract_string(vb, '$.quoteResponse.result[' || i || '].symbol') AS symbol
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM parsed), range(coalesce(n_results, 0)) t(i)
+  WHERE readable)"""
