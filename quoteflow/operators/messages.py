@@ -165,3 +165,12 @@ def history_rows(records: DataFrame) -> DataFrame:
             .withColumn("quote_date", quote_date(F.col("quote_epoch")))
             .select("seq", "record_id", "symbol", "fields", "ingest_ts", "quote_epoch", "quote_date"))
 
+
+
+# Reference SQL (DuckDB dialect) for the plain log reads, used by the tests.
+DROP_NULL_MESSAGES_SQL = """
+SELECT seq, topic, msg_key, msg_value, ingest_ts FROM quote_messages
+WHERE msg_key IS NOT NULL AND msg_value IS NOT NULL"""
+
+READ_MESSAGES_SQL = """
+SELECT DISTINCT ON (seq) seq, msg_key, msg_value, ingest_ts FROM quote_messages WHERE topic = 'live-quotes'"""

@@ -133,3 +133,34 @@ def double_publish_check(messages: DataFrame, topics: Sequence[str] = ("live-quo
     decoded = decode_messages(pairs)
     return decoded.select(F.col("seq").alias("first_seq"), F.col("_next.seq").alias("second_seq"),
                           "symbol", F.col("fields").getItem(MARKET_STATE).alias("market_state"))
+
+
+# Reference SQL (DuckDB dialect) for the poll reports, used by the tests.
+FEED_POLL_HEALTH_SQL = """
+WITH per_poll AS (
+  SELECT poll_id, any_value(feed_id) AS feed_id, CAST(any_value(polled_at) AS DATE) AS poll_date,
+         count(*) AS n_rows, any_value(body) AS body
+  FROM poll_responses GROUP BY poll_id),
+p AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM per_poll),
+r AS (SELECT *, coalesce(json_type(vb, '$.quoteResponse.result') = 'ARRAY', false) AS readable FROM p)
+SELECT feed_id, poll_date, CAST(sum(n_rows) AS BIGINT) AS n_rows, count(*) AS n_polls,
+       count(*) FILTER (WHERE NOT readable) AS n_unreadable,
+       count(*) FILTER (WHERE readable AND json_array_length(vb, '$.quoteResponse.result') = 0) AS n_empty,
+       CAST(coalesce(sum(CASE WHEN readable THEN json_array_length(vb, '$.quoteResponse.result') END), 0) AS BIGINT)
+         AS n_quotes
+FROM r GROUP BY feed_id, poll_date"""
+
+
+def _coverage_sql() -> str:
+    from quoteflow.sources.responses import QUOTES_CTE
+    return f"""WITH {QUOTES_CTE},
+wl AS (SELECT DISTINCT feed_id, upper(trim(symbol)) AS symbol FROM watchlist),
+fp AS (SELECT feed_id, count(*) AS n FROM parsed WHERE readable GROUP BY feed_id),
+pr AS (SELECT feed_id, symbol, count(DISTINCT poll_id) AS n FROM quotes GROUP BY feed_id, symbol)
+SELECT wl.feed_id, wl.symbol, coalesce(fp.n, 0) AS n_polls, coalesce(pr.n, 0) AS n_present,
+       coalesce(fp.n, 0) - coalesce(pr.n, 0) AS n_missing
+FROM wl LEFT JOIN fp ON fp.feed_id = wl.feed_id
+LEFT JOIN pr ON pr.feed_id = wl.feed_id AND pr.symbol = wl.symbol"""
+
+
+WATCHLIST_COVERAGE_SQL = _coverage_sql()
