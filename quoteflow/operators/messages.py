@@ -92,14 +92,18 @@ def reject_reason() -> Column:
             .when(F.col("symbol") == "", "empty_symbol"))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+def distinct_messages(messages: DataFrame, dedupe_delay: str | None = "1 day") -> DataFrame:
     """One row per seq; rows sharing a seq are exact copies of one landing.
 
-    On a stream the de-duplication state is bounded by a one-day watermark on landing time.
+    On a stream the de-duplication state is bounded by a watermark ``dedupe_delay`` behind
+    the newest landing time seen. The log lands in arrival order, so only replays of old
+    files fall behind it, and those are copies. ``dedupe_delay=None`` remembers every seq.
     """
     if messages.isStreaming:
+        if dedupe_delay is None:
+            return messages.dropDuplicates(["seq"])
         return (messages.withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
-                .withWatermark("_event_ts", "1 day")
+                .withWatermark("_event_ts", dedupe_delay)
                 .dropDuplicates(["seq", "_event_ts"]).drop("_event_ts"))
     return messages.dropDuplicates(["seq"])
 

@@ -46,14 +46,18 @@ def stream_files(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def distinct_polls(responses: DataFrame) -> DataFrame:
+def distinct_polls(responses: DataFrame, dedupe_delay: str | None = "1 day") -> DataFrame:
     """One row per poll_id; repeated landings of a poll are exact copies.
 
-    On a stream the de-duplication state is bounded by a watermark on the poll time.
+    On a stream the de-duplication state is bounded by a watermark ``dedupe_delay`` behind
+    the newest poll time seen; responses landing later than that are not taken. With
+    ``dedupe_delay=None`` every poll id is remembered (exact, state grows with the polls).
     """
     if responses.isStreaming:
+        if dedupe_delay is None:
+            return responses.dropDuplicates(["poll_id"])
         return (responses.withColumn("_event_ts", F.col("polled_at").cast("timestamp"))
-                .withWatermark("_event_ts", "1 day")
+                .withWatermark("_event_ts", dedupe_delay)
                 .dropDuplicates(["poll_id", "_event_ts"]).drop("_event_ts"))
     return responses.dropDuplicates(["poll_id"])
 

@@ -39,14 +39,15 @@ def _trigger(writer, trigger_seconds: float | None, available_now: bool):
 
 
 def stream_ingest(messages: DataFrame, store: QuoteStore, checkpoint: str, topic: str = "live-quotes",
-                  trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
+                  trigger_seconds: float = 1.0, available_now: bool = False,
+                  dedupe_delay: str | None = "1 day") -> StreamingQuery:
     """Stream one topic of the log into the stored tables until stopped.
 
     Each micro-batch runs the batch ingest step under its own batch id: rejects quarantined,
     history appended first, live rewritten as a new snapshot, then the batch committed.
     """
     store.ensure_tables()
-    m = distinct_messages(messages.where(F.col("topic") == topic))
+    m = distinct_messages(messages.where(F.col("topic") == topic), dedupe_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(store, batch, batch_id)
@@ -151,9 +152,10 @@ def current_quotes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_movers_board(responses: DataFrame, watchlist: DataFrame, out: str, checkpoint: str,
-                        trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
+                        trigger_seconds: float = 1.0, available_now: bool = False,
+                        dedupe_delay: str | None = "1 day") -> StreamingQuery:
     """Movers report per poll as responses arrive; a poll's rows are written together, once."""
-    polls = distinct_polls(responses)
+    polls = distinct_polls(responses, dedupe_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = filter_watchlist(flatten_quotes(parse_responses(batch)), watchlist)
