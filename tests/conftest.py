@@ -48,3 +48,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    """The session fixture under a name Hypothesis tests can take without a health-check warning."""
+    return spark
