@@ -160,13 +160,11 @@ def price_steps(view: DataFrame, symbols: Sequence[str] | None = None, start=Non
 def live_history_drift(live_view: DataFrame, history_view: DataFrame) -> DataFrame:
     """Per symbol, the live quote against the newest stored history quote; flags a lagging live table.
 
-    The history side is reduced per symbol with a partial (map-side) aggregate before the join.
+    The history side is one grouped pass (partial aggregates before the shuffle): the newest
+    (time, price) pair per symbol, null for a symbol whose rows all lack a time.
     """
-    newest = (history_view.where(F.col("quote_ts").isNotNull())
-              .groupBy("symbol")
-              .agg(F.max(F.struct("quote_ts", "price")).alias("_h")))
-    hist_symbols = history_view.select("symbol").distinct()
-    hist = hist_symbols.join(newest, "symbol", "left").select(
+    newest = F.max(F.when(F.col("quote_ts").isNotNull(), F.struct("quote_ts", "price")))
+    hist = history_view.groupBy("symbol").agg(newest.alias("_h")).select(
         "symbol", F.col("_h.quote_ts").alias("hist_ts"), F.col("_h.price").alias("hist_price"))
     live = live_view.select("symbol", F.col("quote_ts").alias("live_ts"), F.col("price").alias("live_price"))
     both = live.join(hist, "symbol", "full")

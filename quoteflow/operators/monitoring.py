@@ -89,15 +89,22 @@ def ingest_lag_quantiles(accepted: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def field_fill_rates(accepted: DataFrame) -> DataFrame:
-    """Per topic and field: how often accepted messages carry it, empty or blank-padded."""
-    totals = accepted.groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages"))
+    """Per topic and field: how often accepted messages carry it, empty or blank-padded.
+
+    One pass: every message contributes its entries plus one marker entry with a null name,
+    so the same aggregate counts the messages per topic; a window over the small result
+    attaches that count to each field.
+    """
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
     v = F.col("value")
-    per_field = (accepted.select("topic", F.explode("fields").alias("field", "value"))
-                 .groupBy("topic", "field").agg(
-                     F.count(F.lit(1)).alias("n_present"),
-                     F.count(F.when(v == "", 1)).alias("n_empty"),
-                     F.count(F.when((v != "") & (v != F.trim(v)), 1)).alias("n_blank_padded")))
-    return (per_field.join(totals, "topic")
+    counts = (accepted.select("topic", F.inline(F.concat(F.map_entries("fields"), marker)))
+              .groupBy("topic", F.col("key").alias("field")).agg(
+                  F.count(F.lit(1)).alias("n_present"),
+                  F.count(F.when(v == "", 1)).alias("n_empty"),
+                  F.count(F.when((v != "") & (v != F.trim(v)), 1)).alias("n_blank_padded")))
+    per_topic = Window.partitionBy("topic")
+    total = F.max(F.when(F.col("field").isNull(), F.col("n_present"))).over(per_topic)
+    return (counts.withColumn("n_messages", total).where(F.col("field").isNotNull())
             .select("topic", "field", "n_messages", "n_present", "n_empty", "n_blank_padded",
                     (F.col("n_present") / F.col("n_messages")).alias("present_share")))
 

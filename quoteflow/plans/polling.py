@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def poll_to_topic(responses: DataFrame, watchlist: DataFrame, live_topics: Seque
     ``board``: the movers report; ``actions``: the gate decision per poll.
     """
     parsed = parse_responses(distinct_polls(responses))
+    return plan_from_parsed(parsed, watchlist, live_topics, eod_topics, repeat_close, carried, fields)
+
+
+def plan_from_parsed(parsed: DataFrame, watchlist: DataFrame, live_topics: Sequence[str] = ("live-quotes",),
+                     eod_topics: Sequence[str] = ("eod-quotes",), repeat_close: bool = True,
+                     carried: DataFrame | None = None, fields: Sequence[str] = FEED_FIELDS) -> dict[str, DataFrame]:
+    """The polling job's frames from already parsed, distinct responses."""
     kept = filter_watchlist(flatten_quotes(parsed), watchlist)
     actions = detect_market_close(poll_market_state(kept), carried)
     routed = route_quotes(kept, actions, live_topics, eod_topics, repeat_close)
@@ -82,11 +90,15 @@ def run_polling_job(spark: SparkSession, responses: DataFrame, watchlist: DataFr
         last_poll = carried.select("feed_id", F.col("poll_id").alias("_last"))
         responses = (responses.join(last_poll, "feed_id", "left")
                      .where(F.col("_last").isNull() | (F.col("poll_id") > F.col("_last"))).drop("_last"))
-    plan = poll_to_topic(responses, watchlist, live_topics, eod_topics, repeat_close, carried)
-    write_messages(plan["messages"], f"{out}/messages")
-    plan["unreadable"].write.mode("overwrite").parquet(f"{out}/unreadable")
-    plan["board"].write.mode("overwrite").parquet(f"{out}/board")
-    new_state = last_gate_state(plan["actions"], carried)
-    new_state.write.mode("overwrite").parquet(f"{out}/state_next")
-    spark.read.parquet(f"{out}/state_next").write.mode("overwrite").parquet(f"{out}/state")
+    parsed = parse_responses(distinct_polls(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan = plan_from_parsed(parsed, watchlist, live_topics, eod_topics, repeat_close, carried)
+        write_messages(plan["messages"], f"{out}/messages")
+        plan["unreadable"].write.mode("overwrite").parquet(f"{out}/unreadable")
+        plan["board"].write.mode("overwrite").parquet(f"{out}/board")
+        new_state = last_gate_state(plan["actions"], carried)
+        new_state.write.mode("overwrite").parquet(f"{out}/state_next")
+        spark.read.parquet(f"{out}/state_next").write.mode("overwrite").parquet(f"{out}/state")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
