@@ -54,12 +54,18 @@ def history_with_live(history: DataFrame, live: DataFrame, how: str = "left") ->
 
 def history_for_live(history: DataFrame, live: DataFrame, predicate: Column) -> DataFrame:
     """History rows of the symbols of live rows matching ``predicate``; never multiplied."""
-    return history.join(live.where(predicate).select("symbol"), "symbol", "left_semi").select(*history.columns)
+    symbols = live.where(predicate).select("symbol").distinct()
+    return history.join(symbols, "symbol", "left_semi").select(*history.columns)
 
 
 def live_for_history(live: DataFrame, history: DataFrame, predicate: Column) -> DataFrame:
-    """Live rows of the symbols of history rows matching ``predicate``; each live row once."""
-    return live.join(history.where(predicate).select("symbol"), "symbol", "left_semi").select(*live.columns)
+    """Live rows of the symbols of history rows matching ``predicate``; each live row once.
+
+    The matching history rows are reduced to distinct symbols (a partial aggregate on each
+    task) before anything is shuffled or broadcast.
+    """
+    symbols = history.where(predicate).select("symbol").distinct()
+    return live.join(symbols, "symbol", "left_semi").select(*live.columns)
 
 
 LIVE_BOARD_COLUMNS = ["symbol", "prev_close", "change", "change_pct", "currency", "volume"]

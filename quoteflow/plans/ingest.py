@@ -35,7 +35,7 @@ def ingest_batch(store: QuoteStore, batch: DataFrame, batch_id: int) -> None:
                 .join(prior.select("symbol", F.col("updated_at").alias("_old")), "symbol", "left")
                 .select("symbol", "fields", F.coalesce("_ts", "_old").alias("updated_at")))
         store.write_live(live, batch_id)
-        max_seq = batch.agg(F.max("seq")).first()[0]
+        max_seq = validated.agg(F.max("seq")).first()[0]
         last = store.last_commit(before=batch_id)
         if max_seq is None and last is not None:
             max_seq = last[2]

@@ -59,8 +59,11 @@ def plan_from_parsed(parsed: DataFrame, watchlist: DataFrame, live_topics: Seque
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Publish messages to a folder per topic; a retried run replaces its output."""
-    (messages.repartition("topic").write.mode("overwrite").partitionBy("topic").parquet(path))
+    """Publish messages to a folder per topic; a retried run replaces its output.
+
+    Every task writes its own file per topic, so one busy topic is spread over all tasks.
+    """
+    messages.write.mode("overwrite").partitionBy("topic").parquet(path)
 
 
 def write_messages_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
