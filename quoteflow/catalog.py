@@ -25,6 +25,7 @@ from quoteflow.operators import views as vw
 from quoteflow.plans import dashboard as db
 from quoteflow.plans import ingest as ig
 from quoteflow.plans import polling as pl
+from quoteflow.sources import message_log as ml
 from quoteflow.sources import responses as rs
 from quoteflow.sources.store import QuoteStore, compact_table
 from quoteflow.streaming import jobs as sj
@@ -196,8 +197,8 @@ def write_messages(spark, root):
 
 # -- messages ------------------------------------------------------------------------------
 def read_messages(spark, root, topic=LIVE_TOPIC):
-    m = _messages(spark, root).where(F.col("topic") == topic)
-    return ms.distinct_messages(m).select("seq", "msg_key", "msg_value", "ingest_ts")
+    return ml.read_messages(spark, f"{root}/quote_messages.parquet", topic).select(
+        "seq", "msg_key", "msg_value", "ingest_ts")
 
 
 def drop_null_messages(spark, root):
