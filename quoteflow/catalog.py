@@ -448,6 +448,14 @@ def history_gaps(spark, root):
     return an.history_gaps(_history_view(spark, root))
 
 
+def daily_ohlc(spark, root):
+    return an.daily_ohlc(_history_view(spark, root))
+
+
+def top_movers_daily(spark, root):
+    return an.top_movers_daily(_history_view(spark, root), 5)
+
+
 def dashboard_sheets(spark, root):
     return db.dashboard_sheets(_live_view(spark, root), _history_view(spark, root), "QVX", DAY_START,
                                DAY_END, ["QVX"], RANGE_START, RANGE_END)

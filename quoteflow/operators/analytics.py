@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.sequence import with_neighbor
@@ -194,7 +194,6 @@ def history_gaps(view: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
 
     The lag runs per (symbol, trading day), so no task holds more than one symbol-day.
     """
-    from pyspark.sql import Window
     day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("quote_ts")))
     points = (view.where(F.col("quote_ts").isNotNull())
               .select("symbol", day.alias("trade_date"), "quote_ts").distinct())
@@ -215,6 +214,47 @@ def history_gaps(view: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
                     F.col("_best.start").alias("gap_start"), "first_ts", "last_ts"))
 
 
+
+def daily_ohlc(view: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Per symbol and exchange trading day: open, high, low and close of the stored prices.
+
+    Open and close are the prices of the earliest and latest quote time (the lower, resp.
+    higher, price on a tie), so the result does not depend on row order; volume is the last
+    one reported that day. All measures are
+    partial aggregates, combined on each task before the shuffle.
+    """
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("quote_ts")))
+    return (view.where(F.col("quote_ts").isNotNull() & F.col("price").isNotNull())
+            .groupBy("symbol", day.alias("trade_date"))
+            .agg(F.min_by("price", F.struct("quote_ts", "price")).alias("open"),
+                 F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max_by("price", F.struct("quote_ts", "price")).alias("close"),
+                 F.count(F.lit(1)).alias("n_points"),
+                 F.max_by("volume", F.when(F.col("volume").isNotNull(), F.struct("quote_ts", "volume")))
+                 .alias("volume")))
+
+
+def top_movers_daily(view: DataFrame, k: int = 5, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Per trading day, the ``k`` biggest gainers and losers by their last percent change of the day.
+
+    Each symbol's day is first reduced to its last quote (a partial aggregate); only those
+    few rows per day are ranked, so the window never sees more than one row per symbol.
+    """
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("quote_ts")))
+    last = F.max_by(F.struct("change_pct", "price"), F.struct("quote_ts", "change_pct", "price"))
+    closes = (view.where(F.col("quote_ts").isNotNull() & F.col("change_pct").isNotNull())
+              .groupBy("symbol", day.alias("trade_date")).agg(last.alias("_l"))
+              .select("symbol", "trade_date", F.col("_l.change_pct").alias("change_pct"),
+                      F.col("_l.price").alias("price")))
+    up = Window.partitionBy("trade_date").orderBy(F.col("change_pct").desc(), "symbol")
+    down = Window.partitionBy("trade_date").orderBy(F.col("change_pct").asc(), "symbol")
+    gainers = (closes.where(F.col("change_pct") > 0).withColumn("rank", F.row_number().over(up))
+               .withColumn("side", F.lit("gainer")))
+    losers = (closes.where(F.col("change_pct") < 0).withColumn("rank", F.row_number().over(down))
+              .withColumn("side", F.lit("loser")))
+    return (gainers.unionByName(losers).where(F.col("rank") <= k)
+            .select("trade_date", "side", F.col("rank").cast("int").alias("rank"), "symbol", "change_pct", "price"))
+
 # Reference SQL (DuckDB dialect) for the dashboard queries, over the typed history view
 # ``hv`` and live view ``lv`` of the stored tables; used by the tests.
 def _with_views(body: str) -> str:
@@ -301,3 +341,19 @@ DASHBOARD_SHEETS_SQL = _with_views(
     f"WHERE symbol = 'QVX' AND {_DAY} AND price IS NOT NULL "
     "UNION ALL SELECT DISTINCT 'history', symbol, quote_ts, price, NULL, NULL, NULL, NULL, NULL FROM hv "
     f"WHERE symbol = 'QVX' AND {_RANGE} AND price IS NOT NULL")
+
+DAILY_OHLC_SQL = _with_views(
+    f"SELECT symbol, {_NY_DATE} AS trade_date, arg_min(price, (quote_ts, price)) AS open, max(price) AS high, "
+    "min(price) AS low, arg_max(price, (quote_ts, price)) AS close, count(*) AS n_points, "
+    "arg_max(volume, (quote_ts, volume)) FILTER (WHERE volume IS NOT NULL) AS volume FROM hv WHERE quote_ts IS NOT NULL AND price IS NOT NULL "
+    "GROUP BY 1, 2")
+TOP_MOVERS_DAILY_SQL = _with_views(
+    "SELECT trade_date, side, CAST(rank AS INTEGER) AS rank, symbol, change_pct, price FROM ("
+    "SELECT *, 'gainer' AS side, row_number() OVER (PARTITION BY trade_date ORDER BY change_pct DESC, symbol) AS rank "
+    "FROM c WHERE change_pct > 0 UNION ALL "
+    "SELECT *, 'loser', row_number() OVER (PARTITION BY trade_date ORDER BY change_pct, symbol) FROM c "
+    "WHERE change_pct < 0) WHERE rank <= 5").replace(
+    "lv AS (", f"c AS (SELECT symbol, {_NY_DATE} AS trade_date, "
+    "arg_max(change_pct, (quote_ts, change_pct, price)) AS change_pct, "
+    "arg_max(price, (quote_ts, change_pct, price)) AS price FROM hv "
+    "WHERE quote_ts IS NOT NULL AND change_pct IS NOT NULL GROUP BY 1, 2),\nlv AS (", 1)

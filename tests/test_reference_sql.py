@@ -43,6 +43,8 @@ CASES = {
     "daily_price_range": (catalog.daily_price_range, an.DAILY_PRICE_RANGE_SQL),
     "history_gaps": (catalog.history_gaps, an.HISTORY_GAPS_SQL),
     "dashboard_sheets": (catalog.dashboard_sheets, an.DASHBOARD_SHEETS_SQL),
+    "daily_ohlc": (catalog.daily_ohlc, an.DAILY_OHLC_SQL),
+    "top_movers_daily": (catalog.top_movers_daily, an.TOP_MOVERS_DAILY_SQL),
 }
 
 
