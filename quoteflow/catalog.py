@@ -53,8 +53,12 @@ def scratch(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/quoteflow/{name}/{uuid.uuid4().hex}"
 
 
+def _responses(spark, root):
+    return rs.read_responses(spark, f"{root}/poll_responses.parquet")
+
+
 def _parsed(spark, root):
-    return rs.parse_responses(rs.distinct_polls(table(spark, root, "poll_responses")))
+    return rs.parse_responses(rs.distinct_polls(_responses(spark, root)))
 
 
 def _quotes(spark, root):
@@ -70,7 +74,7 @@ def _actions(spark, root):
 
 
 def _messages(spark, root):
-    return table(spark, root, "quote_messages")
+    return spark.read.schema(ml.MESSAGE_SCHEMA).parquet(f"{root}/quote_messages.parquet")
 
 
 def _validated(spark, root, topic=None):
@@ -101,12 +105,20 @@ def _history_view(spark, root):
 
 
 # -- feed ----------------------------------------------------------------------------------
+def _keep_unreadable_aside(spark, parsed, name):
+    rs.unreadable_responses(parsed).write.mode("overwrite").parquet(scratch(spark, f"{name}_unreadable"))
+
+
 def read_responses(spark, root):
-    return _parsed(spark, root).select("poll_id", "feed_id", "polled_at", "body", "readable", "n_results")
+    parsed = _parsed(spark, root)
+    _keep_unreadable_aside(spark, parsed, "read_responses")
+    return parsed.select("poll_id", "feed_id", "polled_at", "body", "readable", "n_results")
 
 
 def flatten_quotes(spark, root):
-    return _quotes(spark, root)
+    parsed = _parsed(spark, root)
+    _keep_unreadable_aside(spark, parsed, "flatten_quotes")
+    return rs.flatten_quotes(parsed)
 
 
 def project_quote_fields(spark, root):
@@ -176,7 +188,7 @@ def export_snapshots(spark, root):
 
 
 def feed_poll_health(spark, root):
-    return mo.feed_poll_health(table(spark, root, "poll_responses"))
+    return mo.feed_poll_health(_responses(spark, root))
 
 
 def watchlist_coverage(spark, root):
@@ -185,12 +197,12 @@ def watchlist_coverage(spark, root):
 
 def poll_to_topic(spark, root):
     out = scratch(spark, "poll_to_topic")
-    return pl.run_polling_job(spark, table(spark, root, "poll_responses"), table(spark, root, "watchlist"), out)
+    return pl.run_polling_job(spark, _responses(spark, root), table(spark, root, "watchlist"), out)
 
 
 def write_messages(spark, root):
     out = scratch(spark, "write_messages")
-    plan = pl.poll_to_topic(table(spark, root, "poll_responses"), table(spark, root, "watchlist"))
+    plan = pl.poll_to_topic(_responses(spark, root), table(spark, root, "watchlist"))
     pl.write_messages(plan["messages"], out)
     return spark.read.parquet(out).select(*pl.MESSAGE_COLUMNS)
 
