@@ -56,6 +56,23 @@ def poll_market_state(kept: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_quotes")))
 
 
+def poll_states_from_responses(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per readable poll with a kept quote: its market state and kept-quote count, one row per poll.
+
+    Works on each response row alone (the watchlist joins as one ticker array per feed), so it
+    needs no grouping and suits streams; equal to ``poll_market_state`` of the flattened quotes.
+    """
+    lists = clean_watchlist(watchlist).groupBy("feed_id").agg(F.collect_set("symbol").alias("_wl"))
+    kept = F.filter("results", lambda q: q.getItem("symbol").isNotNull()
+                    & F.array_contains(F.col("_wl"), q.getItem("symbol")))
+    return (parsed.where(F.col("readable")).join(lists, "feed_id")
+            .withColumn("_kept", kept)
+            .where(F.size("_kept") > 0)
+            .select("feed_id", "poll_id",
+                    F.coalesce(F.col("_kept")[0].getItem(MARKET_STATE), F.lit("")).alias("market_state"),
+                    F.size("_kept").cast("bigint").alias("n_quotes")))
+
+
 def detect_market_close(states: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Compare each poll's state with the feed's previous poll that had quotes.
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quoteflow.functions.fields import CLOSED, MARKET_STATE
+from quoteflow.functions.fields import CLOSED
 from quoteflow.operators.board import movers_board
-from quoteflow.operators.feed import filter_watchlist
+from quoteflow.operators.feed import filter_watchlist, poll_states_from_responses
 from quoteflow.operators.messages import accepted, decode_messages, distinct_messages, reject_reason
 from quoteflow.plans.ingest import ingest_batch
 from quoteflow.sources.responses import distinct_polls, flatten_quotes, parse_responses
@@ -84,8 +84,7 @@ def _gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     """Gate one feed's polls of this batch in poll order, starting from the stored state."""
     frame = pd.concat(list(chunks), ignore_index=True)
     last_poll, last_state = (state.get if state.exists else (None, ""))
-    polls = (frame.sort_values(["poll_id", "pos"]).groupby("poll_id", sort=True)
-             .agg(market_state=("state", "first")).reset_index())
+    polls = frame.drop_duplicates("poll_id").sort_values("poll_id")
     if last_poll is not None:
         polls = polls[polls["poll_id"] > last_poll]
     rows = []
@@ -103,12 +102,13 @@ def _gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
 def market_gate(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per-feed market gate over a stream of poll responses, state carried across batches.
 
-    The state per feed is its last gated poll id and market state; copies of an already gated
-    poll are skipped. Each feed's polls must arrive in poll order across batches.
+    Each response is first reduced to its poll state with array expressions, so the state
+    function sees one small row per poll. The state per feed is its last gated poll id and
+    market state; copies of an already gated poll are skipped. Each feed's polls must arrive
+    in poll order across batches; bound the batch size with ``maxFilesPerTrigger``.
     """
-    quotes = filter_watchlist(flatten_quotes(parse_responses(responses)), watchlist)
-    rows = quotes.select("feed_id", "poll_id", "pos",
-                         F.coalesce(F.col("quote").getItem(MARKET_STATE), F.lit("")).alias("state"))
+    rows = poll_states_from_responses(parse_responses(responses), watchlist).select(
+        "feed_id", "poll_id", "market_state")
     return rows.groupBy("feed_id").applyInPandasWithState(
         _gate, GATE_OUTPUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
 

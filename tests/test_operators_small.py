@@ -186,3 +186,13 @@ def test_with_neighbor_equals_plain_window(spark_session_for_hypothesis, rows, d
     want = df.select("k", "o", f(F.struct("v", "o"), 1).over(w).alias("n"))
     want = {(r.k, r.o): (None if r.n is None else (r.n.v, r.n.o)) for r in want.collect()}
     assert got == want
+
+
+def test_poll_states_from_responses_equal_grouped_states(spark):
+    from tests.conftest import data_dir
+    from quoteflow import catalog
+    root = data_dir("odd")
+    got = {tuple(r) for r in fd.poll_states_from_responses(catalog._parsed(spark, root),
+                                                          spark.read.parquet(f"{root}/watchlist.parquet")).collect()}
+    want = {tuple(r) for r in catalog.poll_market_state(spark, root).collect()}
+    assert got == want
