@@ -40,6 +40,16 @@ HISTORY_DECIMALS = {"prev_close": PREV_CLOSE, "change": CHANGE, "change_pct": CH
                     "price": PRICE, "day_low": DAY_LOW, "day_high": DAY_HIGH, "open_price": OPEN}
 
 
+# Feed fields the typed views read; a stored table may carry them as ``f_<field>`` columns.
+VIEW_FIELDS = sorted({PREV_CLOSE, PRICE, CHANGE, CHANGE_PCT, CURRENCY, QUOTE_TIME, DAY_LOW, DAY_HIGH, OPEN, VOLUME})
+
+
+def _field(df: DataFrame, name: str) -> Column:
+    """A field's stored text: its own column when the table has one, else the map entry."""
+    own = f"f_{name}"
+    return F.col(own) if own in df.columns else F.col("fields").getItem(name)
+
+
 def to_money(text: Column, rounding: str = "half_up") -> Column:
     """Stored text as decimal(38,2): rounded half away from zero, or cut toward zero.
 
@@ -99,13 +109,17 @@ def live_view(live: DataFrame, tz: str = "UTC", rounding: str = "half_up") -> Da
 
 
 def history_view(history: DataFrame, tz: str = "UTC", rounding: str = "half_up") -> DataFrame:
-    """Typed history view: one typed quote per stored history row."""
-    f = F.col("fields")
+    """Typed history view: one typed quote per stored history row.
+
+    Over a stored table with per-field columns, the map column is never read.
+    """
+    def f(name):
+        return _field(history, name)
     return history.select(
         "record_id", "symbol",
-        *[to_money(f.getItem(src), rounding).alias(c) for c, src in HISTORY_DECIMALS.items()],
-        f.getItem(CURRENCY).alias("currency"), to_quote_ts(f.getItem(QUOTE_TIME), tz).alias("quote_ts"),
-        to_whole(f.getItem(VOLUME)).alias("volume")).select(*HISTORY_VIEW_COLUMNS)
+        *[to_money(f(src), rounding).alias(c) for c, src in HISTORY_DECIMALS.items()],
+        f(CURRENCY).alias("currency"), to_quote_ts(f(QUOTE_TIME), tz).alias("quote_ts"),
+        to_whole(f(VOLUME)).alias("volume")).select(*HISTORY_VIEW_COLUMNS)
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:

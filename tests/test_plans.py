@@ -52,3 +52,17 @@ def test_stored_history_reads_prune_dates(spark):
     assert "PartitionFilters: [isnotnull(quote_date" in plan_text(df)
     dates = {r.quote_date.isoformat() for r in df.select("quote_date").distinct().collect()}
     assert dates <= {"2026-03-05", "2026-03-06"} and dates
+
+
+def test_view_over_stored_history_skips_the_map(spark):
+    from quoteflow.operators.views import history_view
+    root = data_dir("odd")
+    store = QuoteStore(spark, catalog.scratch(spark, "narrow_test"))
+    catalog.seed_store(store, spark.read.parquet(f"{root}/live_quotes.parquet"),
+                       spark.read.parquet(f"{root}/quote_history.parquet"))
+    view = history_view(store.read_history())
+    read_schema = [line for line in plan_text(view).splitlines() if "ReadSchema" in line][0]
+    assert "fields" not in read_schema
+    got = sorted(tuple(r) for r in view.collect())
+    want = sorted(tuple(r) for r in catalog.history_view(spark, root).collect())
+    assert got == want
