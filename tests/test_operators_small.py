@@ -196,3 +196,30 @@ def test_poll_states_from_responses_equal_grouped_states(spark):
                                                           spark.read.parquet(f"{root}/watchlist.parquet")).collect()}
     want = {tuple(r) for r in catalog.poll_market_state(spark, root).collect()}
     assert got == want
+
+
+_NAMES = ["symbol", "regularMarketPrice", "bid", "ask", "currency"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["QVX", "QMB", "qvx "]),
+                          st.lists(st.sampled_from(_NAMES[1:]), min_size=1, max_size=4, unique=True),
+                          st.integers(0, 3)), min_size=1, max_size=12),
+       st.integers(0, 12))
+def test_upsert_folds_over_any_in_order_split(spark_session_for_hypothesis, msgs, cut):
+    """Merging the log batch by batch equals merging it at once, and equals the latest values."""
+    from quoteflow.operators import tables as tb
+    spark = spark_session_for_hypothesis
+    rows = []
+    for i, (sym, names, v) in enumerate(msgs):
+        header = ["symbol"] + names
+        vals = [sym] + [f"{n}{v}" if v else "" for n in names]
+        rows.append((i + 1, "live-quotes", ",".join(header), ",".join(f'"{x}"' for x in vals), T0))
+    log = spark.createDataFrame(rows, "seq long, topic string, msg_key string, msg_value string, ingest_ts timestamp_ntz")
+    good = ms.accepted(ms.validate_messages(log))
+    empty = spark.createDataFrame([], "symbol string, fields map<string,string>")
+    whole = {(r.symbol, r.field, r.value) for r in tb.upsert_live(empty, good).collect()}
+    first = tb.entries_to_live(tb.upsert_live(empty, good.where(F.col("seq") <= cut)))
+    folded = {(r.symbol, r.field, r.value) for r in tb.upsert_live(first, good.where(F.col("seq") > cut)).collect()}
+    latest = {(r.symbol, r.field, r.value) for r in tb.latest_quotes(good).collect()}
+    assert folded == whole == latest
