@@ -62,13 +62,32 @@ def distinct_polls(responses: DataFrame, dedupe_delay: str | None = "1 day") ->
     return responses.dropDuplicates(["poll_id"])
 
 
+# A JSON string (kept whole, so digits inside it are never touched) or a bare JSON number.
+# Possessive quantifiers keep the scan linear on long names.
+_JSON_STRING_OR_NUMBER = ('("(?:[^"\\\\]++|\\\\.)*+")'
+                          '|(-?(?:0|[1-9][0-9]*+)(?:\\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)')
+
+
+def quote_numbers(body: Column) -> Column:
+    """The body with every bare JSON number turned into a JSON string of the same text.
+
+    Spark's JSON reader prints numbers read into a string field in Java's form (``1.50``
+    becomes ``1.5``, ``0.0006`` becomes ``6.0E-4``); quoting them first keeps the exact text
+    the feed wrote. Numbers are marked with two control characters, which a valid JSON
+    string cannot hold unescaped, and strings leave an empty mark that is then removed.
+    Invalid bodies stay invalid.
+    """
+    marked = F.regexp_replace(body, _JSON_STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``results`` (the quote array), ``readable`` and ``n_results`` to each response.
 
     A body is readable when it is present, parses as JSON and holds an array at
-    quoteResponse.result; an empty array is readable.
+    quoteResponse.result; an empty array is readable. Quote values keep their body text.
     """
-    results = F.from_json("body", BODY_SCHEMA).getField("quoteResponse").getField("result")
+    results = F.from_json(quote_numbers(F.col("body")), BODY_SCHEMA).getField("quoteResponse").getField("result")
     return (responses
             .withColumn("results", results)
             .withColumn("readable", F.col("results").isNotNull())
@@ -81,33 +100,6 @@ def unreadable_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("readable")).select("poll_id", "feed_id", "polled_at", "body")
 
 
-_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
-
-def body_number_text(text: Column) -> Column:
-    """Undo the JSON reader's re-printing of numbers, giving the text the feed wrote.
-
-    Spark's JSON reader prints a JSON float in Java's form (``6.0E-4``, ``1.2345678E7``);
-    the feed writes the shortest round-trip form, positional for exponents -4 to 15 and
-    ``d.ddde-05`` otherwise. Only values in Java's exponent form are rewritten.
-    """
-    sign = F.regexp_extract(text, _JAVA_SCI, 1)
-    digits = F.concat(F.regexp_extract(text, _JAVA_SCI, 2), F.regexp_extract(text, _JAVA_SCI, 3))
-    digits = F.regexp_replace(digits, "(?<=.)0+$", "")
-    e = F.regexp_extract(text, _JAVA_SCI, 4).cast("int")
-    n = F.length(digits)
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
-    whole = F.concat(sign, digits, F.repeat(F.lit("0"), F.greatest(e + 1 - n, F.lit(0))), F.lit(".0"))
-    rest = F.substring(digits, 2, 1000)
-    sci = F.concat(sign, F.substring(digits, 1, 1), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""),
-                   F.lit("e"), F.when(e < 0, "-").otherwise("+"), F.format_string("%02d", F.abs(e)))
-    mixed = F.concat(sign, F.substring(digits, 1, e + 1), F.lit("."),
-                     F.substring(digits, e + 2, 1000))
-    positional = (F.when(e < 0, small).when(n <= e + 1, whole).otherwise(mixed))
-    converted = F.when((e >= -4) & (e < 16), positional).otherwise(sci)
-    return F.when(text.rlike(_JAVA_SCI), converted).otherwise(text)
-
-
 def flatten_quotes(parsed: DataFrame) -> DataFrame:
     """One row per quote object of every readable poll, with its zero-based place ``pos``.
 
@@ -116,7 +108,6 @@ def flatten_quotes(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("readable"))
             .select("feed_id", "poll_id", "polled_at", F.posexplode("results").alias("pos", "quote"))
             .withColumn("pos", F.col("pos").cast("int"))
-            .withColumn("quote", F.transform_values("quote", lambda k, v: body_number_text(v)))
             .withColumn("symbol", F.col("quote").getItem("symbol"))
             .select("feed_id", "poll_id", "polled_at", "pos", "symbol", "quote"))
 

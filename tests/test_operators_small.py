@@ -223,3 +223,16 @@ def test_upsert_folds_over_any_in_order_split(spark_session_for_hypothesis, msgs
     folded = {(r.symbol, r.field, r.value) for r in tb.upsert_live(first, good.where(F.col("seq") > cut)).collect()}
     latest = {(r.symbol, r.field, r.value) for r in tb.latest_quotes(good).collect()}
     assert folded == whole == latest
+
+
+def test_flatten_keeps_number_text_exactly(spark):
+    # Made-up body for the test: numbers in forms Spark's JSON reader would re-print.
+    body = ('{"quoteResponse":{"result":[{"symbol":"A","p":1.50,"q":0.00010,"r":1e5,"s":-0.0006,'
+            '"t":true,"u":null,"v":"x\\"12, 3.0","w":12}],"error":null}}')
+    df = spark.createDataFrame([(1, 1, T0, body), (2, 1, T0, '{"quoteResponse":{"result":[{"a":01}]}}')],
+                               rs.RESPONSE_SCHEMA)
+    parsed = {r.poll_id: r for r in rs.parse_responses(df).collect()}
+    assert parsed[2].readable is False and parsed[1].n_results == 1
+    quote = dict(rs.flatten_quotes(rs.parse_responses(df)).first().quote)
+    assert quote == {"symbol": "A", "p": "1.50", "q": "0.00010", "r": "1e5", "s": "-0.0006", "t": "true",
+                     "u": None, "v": 'x"12, 3.0', "w": "12"}
