@@ -77,15 +77,20 @@ def _messages(spark, root):
     return spark.read.schema(ml.MESSAGE_SCHEMA).parquet(f"{root}/quote_messages.parquet")
 
 
-def _validated(spark, root, topic=None):
+def _validated(spark, root, topic=None, dedupe=True):
     m = _messages(spark, root)
     if topic is not None:
         m = m.where(F.col("topic") == topic)
-    return ms.validate_messages(m)
+    return ms.validate_messages(m, dedupe)
 
 
-def _accepted(spark, root, topic=LIVE_TOPIC):
-    return ms.accepted(_validated(spark, root, topic))
+def _accepted(spark, root, topic=LIVE_TOPIC, dedupe=True):
+    return ms.accepted(_validated(spark, root, topic, dedupe))
+
+
+def _last_writes(spark, root):
+    """Accepted live messages with repeated landings kept: per-field last writes ignore copies."""
+    return _accepted(spark, root, LIVE_TOPIC, dedupe=False)
 
 
 def _live(spark, root):
@@ -238,7 +243,7 @@ def history_record_ids(spark, root):
 
 
 def latest_quotes(spark, root):
-    return tb.latest_quotes(_accepted(spark, root))
+    return tb.latest_quotes(_last_writes(spark, root))
 
 
 def upsert_live(spark, root):
@@ -246,7 +251,7 @@ def upsert_live(spark, root):
     store.ensure_tables()
     store.write_live(_live(spark, root), 0)
     store.commit(0, 0, None)
-    merged = tb.upsert_live(store.read_live(before=1), _accepted(spark, root))
+    merged = tb.upsert_live(store.read_live(before=1), _last_writes(spark, root))
     store.write_live(tb.entries_to_live(merged).withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), 1)
     store.commit(1, 1, None)
     return ig.live_table_entries(store)
@@ -474,7 +479,7 @@ def dashboard_sheets(spark, root):
 
 
 def live_board_from_log(spark, root):
-    return db.live_board_from_log(_accepted(spark, root))
+    return db.live_board_from_log(_last_writes(spark, root))
 
 
 # -- streams -------------------------------------------------------------------------------

@@ -108,9 +108,14 @@ def distinct_messages(messages: DataFrame, dedupe_delay: str | None = "1 day") -
     return messages.dropDuplicates(["seq"])
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Decoded messages with ``reject_reason`` (null when accepted); one row per seq."""
-    return decode_messages(distinct_messages(messages)).withColumn("reject_reason", reject_reason())
+def validate_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Decoded messages with ``reject_reason`` (null when accepted); one row per seq.
+
+    ``dedupe=False`` keeps repeated landings of a seq, which saves the shuffle of the whole
+    log for results that exact copies cannot change (per-field last writes).
+    """
+    m = distinct_messages(messages) if dedupe else messages
+    return decode_messages(m).withColumn("reject_reason", reject_reason())
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -123,10 +128,10 @@ def rejected(validated: DataFrame) -> DataFrame:
         "seq", "topic", "msg_key", "msg_value", "ingest_ts", "reject_reason")
 
 
-def accepted_messages(messages: DataFrame, topic: str | None = "live-quotes") -> DataFrame:
-    """Distinct, decoded, accepted messages of one topic (every topic when ``topic`` is None)."""
+def accepted_messages(messages: DataFrame, topic: str | None = "live-quotes", dedupe: bool = True) -> DataFrame:
+    """Decoded, accepted messages of one topic (every topic when ``topic`` is None)."""
     m = messages if topic is None else messages.where(F.col("topic") == topic)
-    return accepted(validate_messages(m))
+    return accepted(validate_messages(m, dedupe))
 
 
 TICK_FIELDS = {"closed": PREV_CLOSE, "open": OPEN, "market": PRICE}

@@ -28,11 +28,17 @@ def _epoch_seconds(ts: Column) -> Column:
 
 
 def feed_poll_health(responses: DataFrame) -> DataFrame:
-    """Per feed and UTC day: rows, distinct polls, unreadable, empty and quote counts."""
-    per_poll = (responses.groupBy("poll_id", "feed_id", F.to_date("polled_at").alias("poll_date"))
-                .agg(F.count(F.lit(1)).alias("_rows"), F.first("body").alias("body")))
-    parsed = parse_responses(per_poll)
-    return (parsed.groupBy("feed_id", "poll_date").agg(
+    """Per feed and UTC day: rows, distinct polls, unreadable, empty and quote counts.
+
+    Every landed row is parsed where it lies and only its small outcome (readable, number of
+    quotes) is grouped by poll, so response bodies are never shuffled.
+    """
+    outcomes = parse_responses(responses).select(
+        "poll_id", "feed_id", F.to_date("polled_at").alias("poll_date"), "readable", "n_results")
+    per_poll = (outcomes.groupBy("poll_id", "feed_id", "poll_date")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.first("readable").alias("readable"),
+                     F.first("n_results").alias("n_results")))
+    return (per_poll.groupBy("feed_id", "poll_date").agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_polls"),
         F.count(F.when(~F.col("readable"), 1)).alias("n_unreadable"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructField,
                                StructType, TimestampNTZType)
 
+from quoteflow.functions.copies import drop_copies
+
 RESPONSE_SCHEMA = StructType([
     StructField("poll_id", LongType()),
     StructField("feed_id", LongType()),
@@ -49,6 +51,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType,
 def distinct_polls(responses: DataFrame, dedupe_delay: str | None = "1 day") -> DataFrame:
     """One row per poll_id; repeated landings of a poll are exact copies.
 
+    In a batch, bodies of polls landed once are not shuffled (see ``drop_copies``).
     On a stream the de-duplication state is bounded by a watermark ``dedupe_delay`` behind
     the newest poll time seen; responses landing later than that are not taken. With
     ``dedupe_delay=None`` every poll id is remembered (exact, state grows with the polls).
@@ -59,7 +62,7 @@ def distinct_polls(responses: DataFrame, dedupe_delay: str | None = "1 day") ->
         return (responses.withColumn("_event_ts", F.col("polled_at").cast("timestamp"))
                 .withWatermark("_event_ts", dedupe_delay)
                 .dropDuplicates(["poll_id", "_event_ts"]).drop("_event_ts"))
-    return responses.dropDuplicates(["poll_id"])
+    return drop_copies(responses, "poll_id")
 
 
 # A JSON string (kept whole, so digits inside it are never touched) or a bare JSON number.

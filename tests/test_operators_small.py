@@ -236,3 +236,14 @@ def test_flatten_keeps_number_text_exactly(spark):
     quote = dict(rs.flatten_quotes(rs.parse_responses(df)).first().quote)
     assert quote == {"symbol": "A", "p": "1.50", "q": "0.00010", "r": "1e5", "s": "-0.0006", "t": "true",
                      "u": None, "v": 'x"12, 3.0', "w": "12"}
+
+
+def test_drop_copies_both_ways(spark):
+    from quoteflow.functions.copies import drop_copies
+    rows = [(i % 7, f"v{i % 7}") for i in range(30)] + [(100 + i, "x") for i in range(5)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    want = sorted(set(rows))
+    assert sorted(tuple(r) for r in drop_copies(df, "k").collect()) == want
+    assert sorted(tuple(r) for r in drop_copies(df, "k", broadcast_limit=1).collect()) == want
+    unique = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert drop_copies(unique, "k").count() == 2
