@@ -158,8 +158,12 @@ def encode_messages(spark, root):
     return fd.encode_messages(_kept(spark, root)).select("poll_id", "pos", "symbol", "msg_key", "msg_value")
 
 
+def _ranked(spark, root):
+    return bd.ranked_quotes(_parsed(spark, root), table(spark, root, "watchlist"))
+
+
 def rank_movers(spark, root):
-    return bd.rank_movers(_kept(spark, root)).select("poll_id", "pos", "symbol", "change_pct", "rank")
+    return _ranked(spark, root).select("poll_id", "pos", "symbol", "change_pct", "rank")
 
 
 def display_names(spark, root):
@@ -181,14 +185,14 @@ def quote_staleness(spark, root):
 
 
 def movers_board(spark, root):
-    return bd.movers_board(_kept(spark, root))
+    return bd.movers_board(_ranked(spark, root))
 
 
 def export_snapshots(spark, root):
     out = scratch(spark, "export_snapshots")
-    bd.export_snapshots(_kept(spark, root), out)
+    bd.export_snapshots(_ranked(spark, root), out)
     written = (spark.read.text(out).select(F.col("poll_id").cast("bigint"), F.col("value").alias("line")))
-    return (bd.snapshot_lines(_kept(spark, root)).join(written, ["poll_id", "line"], "left_semi")
+    return (bd.snapshot_lines(_ranked(spark, root)).join(written, ["poll_id", "line"], "left_semi")
             .select("poll_id", "line_no", "line"))
 
 

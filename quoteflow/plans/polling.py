@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.fields import FEED_FIELDS
-from quoteflow.operators.board import movers_board
+from quoteflow.operators.board import movers_board, ranked_quotes
 from quoteflow.operators.feed import (detect_market_close, encode_messages, filter_watchlist,
                                       poll_market_state, route_quotes)
 from quoteflow.sources.responses import distinct_polls, flatten_quotes, parse_responses
@@ -54,7 +54,7 @@ def plan_from_parsed(parsed: DataFrame, watchlist: DataFrame, live_topics: Seque
     routed = route_quotes(kept, actions, live_topics, eod_topics, repeat_close)
     messages = encode_messages(routed, fields).select(*MESSAGE_COLUMNS)
     unreadable = parsed.where(~F.col("readable")).select("poll_id", "feed_id", "polled_at", "body")
-    return {"messages": messages, "unreadable": unreadable, "board": movers_board(kept),
+    return {"messages": messages, "unreadable": unreadable, "board": movers_board(ranked_quotes(parsed, watchlist)),
             "actions": actions}
 
 

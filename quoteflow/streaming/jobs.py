@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quoteflow.functions.fields import CLOSED
-from quoteflow.operators.board import movers_board
-from quoteflow.operators.feed import filter_watchlist, poll_states_from_responses
+from quoteflow.operators.board import movers_board, ranked_quotes
+from quoteflow.operators.feed import poll_states_from_responses
 from quoteflow.operators.messages import accepted, decode_messages, distinct_messages, reject_reason
 from quoteflow.plans.ingest import ingest_batch
-from quoteflow.sources.responses import distinct_polls, flatten_quotes, parse_responses
+from quoteflow.sources.responses import distinct_polls, parse_responses
 from quoteflow.sources.store import QuoteStore
 
 TICK_SQL = """
@@ -158,8 +158,8 @@ def stream_movers_board(responses: DataFrame, watchlist: DataFrame, out: str, ch
     polls = distinct_polls(responses, dedupe_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = filter_watchlist(flatten_quotes(parse_responses(batch)), watchlist)
-        (movers_board(kept).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        ranked = ranked_quotes(parse_responses(batch), watchlist)
+        (movers_board(ranked).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
 
     w = polls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
