@@ -1,4 +1,4 @@
-"""Dropping exact copies of rows without shuffling every row.
+"""Dropping exact copies of rows without shuffling every row, and spreading small inputs.
 
 When rows sharing a key are promised to be exact copies and copies are rare, shuffling the
 whole table to de-duplicate it moves far more data than needed. Instead the key column
@@ -32,3 +32,19 @@ def drop_copies(df: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LI
     single = df.join(keys, key, "left_anti")
     copies = df.join(keys, key, "left_semi").dropDuplicates([key])
     return single.unionByName(copies)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give CPU-heavy row-local work at least the session's default parallelism.
+
+    A large input already arrives in many file splits and passes through unchanged; a small
+    one stored as a few big row groups is hash-partitioned on ``key`` (deterministic, so a
+    retried task gets the same rows without the sort a round-robin spread needs) so parsing
+    is not left to a handful of tasks.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)

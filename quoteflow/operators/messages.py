@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.functions.copies import spread
 from quoteflow.functions.fields import OPEN, PREV_CLOSE, PRICE, QUOTE_TIME, as_whole
 
 # Split at a comma followed by an even number of double quotes up to the end of the text:
@@ -114,7 +115,7 @@ def validate_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` keeps repeated landings of a seq, which saves the shuffle of the whole
     log for results that exact copies cannot change (per-field last writes).
     """
-    m = distinct_messages(messages) if dedupe else messages
+    m = distinct_messages(messages) if dedupe else spread(messages, "seq")
     return decode_messages(m).withColumn("reject_reason", reject_reason())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from quoteflow.functions.copies import drop_copies
+from quoteflow.functions.copies import drop_copies, spread
 
 RESPONSE_SCHEMA = StructType([
     StructField("poll_id", LongType()),
@@ -62,7 +62,7 @@ def distinct_polls(responses: DataFrame, dedupe_delay: str | None = "1 day") ->
         return (responses.withColumn("_event_ts", F.col("polled_at").cast("timestamp"))
                 .withWatermark("_event_ts", dedupe_delay)
                 .dropDuplicates(["poll_id", "_event_ts"]).drop("_event_ts"))
-    return drop_copies(responses, "poll_id")
+    return spread(drop_copies(responses, "poll_id"), "poll_id")
 
 
 # A JSON string (kept whole, so digits inside it are never touched) or a bare JSON number.
