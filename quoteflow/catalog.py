@@ -473,6 +473,10 @@ def daily_ohlc(spark, root):
     return an.daily_ohlc(_history_view(spark, root))
 
 
+def stale_symbols(spark, root):
+    return an.stale_symbols(_history_view(spark, root), table(spark, root, "watchlist"), 900)
+
+
 def top_movers_daily(spark, root):
     return an.top_movers_daily(_history_view(spark, root), 5)
 

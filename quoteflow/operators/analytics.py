@@ -255,6 +255,28 @@ def top_movers_daily(view: DataFrame, k: int = 5, tz: str = EXCHANGE_TZ) -> Data
     return (gainers.unionByName(losers).where(F.col("rank") <= k)
             .select("trade_date", "side", F.col("rank").cast("int").alias("rank"), "symbol", "change_pct", "price"))
 
+def stale_symbols(view: DataFrame, watchlist: DataFrame, max_age_s: int = 900,
+                  as_of: Column | None = None) -> DataFrame:
+    """Per feed and watched symbol, its newest stored quote time, age and whether it is stale.
+
+    A symbol is stale when its newest quote is more than ``max_age_s`` seconds older than
+    ``as_of``, or when the store holds no quote for it at all. ``as_of`` defaults to the newest
+    quote time in the store, taken as a scalar subquery so no row meets every other row.
+    The store is reduced to one row per symbol with partial aggregates before the shuffle,
+    so the outer join with the (trimmed, upper-cased, de-duplicated) watchlist sees one row
+    per symbol however many quotes a hot symbol has.
+    """
+    from quoteflow.operators.feed import clean_watchlist
+    quoted = view.where(F.col("quote_ts").isNotNull())
+    clock = quoted.select(F.max("quote_ts")).scalar() if as_of is None else as_of
+    newest = quoted.groupBy("symbol").agg(F.max("quote_ts").alias("last_quote_ts"))
+    watched = clean_watchlist(watchlist).where(F.col("symbol").isNotNull())
+    age = F.timestamp_diff("SECOND", F.col("last_quote_ts"), clock)
+    return (watched.join(newest, "symbol", "left")
+            .select("feed_id", "symbol", "last_quote_ts", age.alias("age_s"),
+                    (F.col("last_quote_ts").isNull() | (age > max_age_s)).alias("stale")))
+
+
 # Reference SQL (DuckDB dialect) for the dashboard queries, over the typed history view
 # ``hv`` and live view ``lv`` of the stored tables; used by the tests.
 def _with_views(body: str) -> str:
@@ -357,3 +379,10 @@ TOP_MOVERS_DAILY_SQL = _with_views(
     "arg_max(change_pct, (quote_ts, change_pct, price)) AS change_pct, "
     "arg_max(price, (quote_ts, change_pct, price)) AS price FROM hv "
     "WHERE quote_ts IS NOT NULL AND change_pct IS NOT NULL GROUP BY 1, 2),\nlv AS (", 1)
+STALE_SYMBOLS_SQL = _with_views(
+    "SELECT feed_id, symbol, last_quote_ts, age_s, last_quote_ts IS NULL OR age_s > 900 AS stale FROM ("
+    "SELECT w.feed_id, w.symbol, n.last_quote_ts, "
+    "(epoch_us((SELECT max(quote_ts) FROM hv)) - epoch_us(n.last_quote_ts)) // 1000000 AS age_s "
+    "FROM (SELECT DISTINCT feed_id, upper(trim(symbol)) AS symbol FROM watchlist WHERE symbol IS NOT NULL) w "
+    "LEFT JOIN (SELECT symbol, max(quote_ts) AS last_quote_ts FROM hv WHERE quote_ts IS NOT NULL GROUP BY symbol) n "
+    "ON w.symbol = n.symbol)")

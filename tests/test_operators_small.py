@@ -247,3 +247,18 @@ def test_drop_copies_both_ways(spark):
     assert sorted(tuple(r) for r in drop_copies(df, "k", broadcast_limit=1).collect()) == want
     unique = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     assert drop_copies(unique, "k").count() == 2
+
+
+def test_stale_symbols_small(spark):
+    from quoteflow.operators import analytics as an
+    view = spark.createDataFrame(
+        [("QVX", T0), ("QVX", T0 + dt.timedelta(minutes=10)), ("QMB", T0), ("QMB", None)],
+        "symbol string, quote_ts timestamp_ntz")
+    watchlist = spark.createDataFrame(
+        [(1, 0, " qvx "), (1, 1, "QVX"), (1, 2, "QMB"), (2, 0, "NEW"), (2, 1, None)],
+        "feed_id long, position int, symbol string")
+    got = {(r.feed_id, r.symbol): (r.age_s, r.stale) for r in an.stale_symbols(view, watchlist, 900).collect()}
+    assert got == {(1, "QVX"): (0, False), (1, "QMB"): (600, False), (2, "NEW"): (None, True)}
+    later = F.lit(T0 + dt.timedelta(minutes=20)).cast("timestamp_ntz")
+    got = {(r.feed_id, r.symbol): (r.age_s, r.stale) for r in an.stale_symbols(view, watchlist, 300, later).collect()}
+    assert got == {(1, "QVX"): (600, True), (1, "QMB"): (1200, True), (2, "NEW"): (None, True)}

@@ -45,6 +45,7 @@ CASES = {
     "dashboard_sheets": (catalog.dashboard_sheets, an.DASHBOARD_SHEETS_SQL),
     "daily_ohlc": (catalog.daily_ohlc, an.DAILY_OHLC_SQL),
     "top_movers_daily": (catalog.top_movers_daily, an.TOP_MOVERS_DAILY_SQL),
+    "stale_symbols": (catalog.stale_symbols, an.STALE_SYMBOLS_SQL),
 }
 
 
