@@ -85,12 +85,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def reject_reason() -> Column:
-    """The first rule a decoded message breaks, or null when it is accepted."""
+    """The first rule a decoded message breaks, or null when it is accepted.
+
+    The name and value arrays are bound once through a one-element ``transform``: Spark moves
+    a filter on this column below projections into the scan, where it would otherwise split
+    the texts again for every rule that reads them.
+    """
+    def rule(d: Column) -> Column:
+        names, values = d.getField("n"), d.getField("v")
+        pos = F.array_position(names, "symbol")
+        return (F.when(pos == 0, "no_symbol_field")
+                .when(F.size(values) < F.size(names), "too_few_values")
+                .when(F.get(values, (pos - 1).cast("int")) == "", "empty_symbol"))
+    bound = F.transform(F.array(F.struct(F.col("names").alias("n"), F.col("values").alias("v"))), rule)
     return (F.when(F.col("msg_key").isNull(), "null_key")
             .when(F.col("msg_value").isNull(), "null_value")
-            .when(~F.array_contains("names", "symbol"), "no_symbol_field")
-            .when(F.col("n_values") < F.col("n_names"), "too_few_values")
-            .when(F.col("symbol") == "", "empty_symbol"))
+            .otherwise(F.get(bound, 0)))
 
 
 def distinct_messages(messages: DataFrame, dedupe_delay: str | None = "1 day") -> DataFrame:
