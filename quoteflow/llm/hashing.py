@@ -15,13 +15,11 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
-_LOWER[65:91] += np.uint64(32)
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-#: Longer words are hashed one by one; the vectorised loop runs once per byte position.
+#: Longer words are hashed one by one.
 _LONG_WORD = 64
 #: Bytes of text worked on at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,6 +29,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+# A number for each byte, the same for A-Z and a-z, and an odd factor for each place in a word.
+_LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * _A)
+_LETTERS[65:91] = _LETTERS[97:123]
+_PLACES = mix(np.arange(1001, 1001 + _LONG_WORD, dtype=np.uint64) * _A) | np.uint64(1)
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of rows with about SLICE_BYTES; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -58,12 +62,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[edges[edges > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     lengths = np.flatnonzero(inside & ~after) + 1 - starts
-    hashes = np.zeros(len(starts), np.uint64)
-    alive = np.arange(len(starts))
-    for k in range(min(_LONG_WORD, int(lengths.max(initial=0)))):
-        if k:
-            alive = alive[lengths[alive] > k]
-        hashes[alive] = hashes[alive] * _A + _LOWER[data[starts[alive] + k]]
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    # The letters of all words side by side, each with its place in its word.
+    ends = np.cumsum(lengths)
+    place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+    hashes = np.add.reduceat(_LETTERS[data[inside]] * _PLACES[place & (_LONG_WORD - 1)], ends - lengths)
     for i in np.flatnonzero(lengths > _LONG_WORD):
         word = data[starts[i]:starts[i] + lengths[i]].tobytes().lower()
         hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
