@@ -6,8 +6,11 @@ over the whole corpus; any order gives the same links, a rare-first one gives fe
 
 All sets that meet in one prefix shingle are gathered around the smallest of them, its hub.
 Every pair that can link therefore meets at some hub, and no pairs are written down to find it.
-The sets of a hub are compared in blocks of bounded size, with length, positional and suffix
-filters before the exact overlap, and only links that join two groups are given out.
+At the hubs sets are represented by outlines, the number of their shingles in each range of
+hashes: length and outline bound the overlap from above, which rules out nearly all pairs that
+merely share a passage. What is left connects sets to clusters, and each whole set then travels
+once, to its cluster, where positional and suffix filters precede the exact overlap. Hubs and
+clusters are compared in blocks of bounded size, and only links that join two groups are given out.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.components import connected_components
@@ -25,10 +28,10 @@ from quoteflow.llm.hashing import shingle_sets
 from quoteflow.llm.workspace import Workspace
 
 #: Counters that estimate how common a shingle is, and bits that mark sets with candidates.
-COUNTERS, MARKS = 1 << 18, 1 << 24
-#: Shingles in one block of a hub; a task holds two blocks.
+COUNTERS, MARKS = 1 << 16, 1 << 24
+#: Shingles in one block of a hub or cluster; a task holds two blocks.
 BLOCK_SHINGLES = 1 << 20
-_RANGES = 16
+_RANGES, _AT_ONCE = 16, 256
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -36,28 +39,37 @@ def set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def outline(hashes: np.ndarray) -> np.ndarray:
+    """How many shingles a set has in each of equal ranges of hashes, two to four in a range on average."""
+    bits = max(3, (len(hashes) // 4).bit_length())
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).clip(max=255).astype(np.uint8)
+
+
 def _scan(width: int):
     """One row per document, then this task's counters as rows of their own."""
-    names = ["id", "text_hash", "n_shingles", "set_id", "counter", "seen"]
+    names = ["id", "text_hash", "n_shingles", "set_id", "outline", "counter", "seen"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind = np.zeros(COUNTERS, np.int64), pa.null()
         for batch in batches:
             kind = batch.schema.field(0).type
             size, name = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            outlines: list[bytes | None] = [None] * batch.num_rows
             for row, hashes in shingle_sets(batch.column(2), width):
                 size[row] = len(hashes)
                 if len(hashes):
-                    name[row] = set_id(hashes)
+                    name[row], outlines[row] = set_id(hashes), outline(hashes).tobytes()
                     np.add.at(counts, (hashes % np.uint64(COUNTERS)).astype(np.int64), 1)
             none = pa.nulls(batch.num_rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(size), pa.array(name, mask=size == 0), none, none], names)
+                [batch.column(0), batch.column(1), pa.array(size), pa.array(name, mask=size == 0),
+                 pa.array(outlines, pa.binary()), none, none], names)
         used = np.flatnonzero(counts)
         if len(used):
             none = pa.nulls(len(used), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(used), kind), none, none, none, pa.array(used), pa.array(counts[used])], names)
+                [pa.nulls(len(used), kind), none, none, none, pa.nulls(len(used), pa.binary()), pa.array(used),
+                 pa.array(counts[used])], names)
     return run
 
 
@@ -83,11 +95,11 @@ def _prefixes(width: int, percent: int, commonness):
 
 
 def _marked_sets(width: int, marks):
-    """Whole shingle sets of the documents whose mark is set: all with candidates, few others."""
+    """Whole shingle sets of the documents whose mark is set: all of a cluster, few others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, done = marks.value, set()
         for batch in batches:
-            names, sizes, sets = [], [], []
+            names, sets = [], []
             for _, hashes in shingle_sets(batch.column(0), width):
                 if not len(hashes) or (name := set_id(hashes)) in done:
                     continue
@@ -96,13 +108,45 @@ def _marked_sets(width: int, marks):
                     done = done if len(done) < 1 << 18 else set()
                     done.add(name)
                     names.append(name)
-                    sizes.append(len(hashes))
                     sets.append(hashes.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())],
-                                             ["set_id", "n", "hashes"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "content"])
     return run
 
 
+def outline_links(sizes: np.ndarray, outlines: list[np.ndarray], side: np.ndarray, within: bool,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets of one block, or of two, whose outlines allow the overlap asked for.
+
+    ``within`` compares all sets, otherwise only those on different sides.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, side, group, links = sizes[order], side[order], np.arange(len(order)), []
+    # Sorted by size, sets with outlines of one length stand together.
+    lengths = np.array([len(outlines[i]) for i in order])
+    bounds = np.flatnonzero(np.diff(lengths, prepend=0, append=0))
+    tables = {int(lengths[a]): (a, np.stack([outlines[i] for i in order[a:b]])) for a, b in zip(bounds, bounds[1:])}
+    shortest = np.searchsorted(100 * sizes, percent * sizes)
+    for x in range(1, len(order)):
+        low, mine, end = int(shortest[x]), outlines[order[x]], x
+        while end > low:
+            start, table = tables[int(lengths[end - 1])]
+            first = max(low, start, end - _AT_ONCE)
+            while len(mine) > table.shape[1]:
+                mine = mine.reshape(-1, 2).sum(1)
+            apart = group[first:end] != group[x]
+            if not within:
+                apart &= side[first:end] != side[x]
+            if apart.any():
+                other = first + np.flatnonzero(apart)
+                most = np.minimum(table[other - start], mine).sum(1, dtype=np.int64)
+                for y in other[(100 + percent) * most >= percent * (sizes[other] + sizes[x])].tolist():
+                    if group[y] != group[x]:
+                        links.append((int(order[x]), int(order[y])))
+                        group[group == group[y]] = group[x]
+            end = first
+    return links
+
+
 def block_links(sets: list[np.ndarray], side: np.ndarray, within: bool, percent: int) -> list[tuple[int, int]]:
     """Links that connect the linking sets of one block, or of two blocks (``side`` 0 and 1).
 
@@ -155,13 +199,16 @@ def block_links(sets: list[np.ndarray], side: np.ndarray, within: bool, percent:
     return links
 
 
-def _compare(percent: int):
-    """Links of every cell; the rows of a partition come sorted by cell."""
+def _compare(percent: int, whole: bool):
+    """Links of every cell, by whole sets or by outlines; the rows of a partition come sorted by cell."""
     def links_of(rows: list[tuple]) -> tuple[list[int], list[int]]:
-        names = [r[3] for r in rows]
         side = np.array([r[2] for r in rows])
-        found = block_links([np.frombuffer(r[4], np.uint64) for r in rows], side, bool((side == side[0]).all()), percent)
-        return [names[i] for i, _ in found], [names[j] for _, j in found]
+        within = bool((side == side[0]).all())
+        if whole:
+            found = block_links([np.frombuffer(r[5], np.uint64) for r in rows], side, within, percent)
+        else:
+            found = outline_links(np.array([r[4] for r in rows]), [np.frombuffer(r[5], np.uint8) for r in rows], side, within, percent)
+        return [rows[i][3] for i, _ in found], [rows[j][3] for _, j in found]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, rows = None, []
@@ -181,36 +228,46 @@ def _compare(percent: int):
     return run
 
 
+def _links_within(members: DataFrame, content: DataFrame, percent: int, whole: bool) -> DataFrame:
+    """Links among the sets of each hub; ``members`` has hub, set_id and n, ``content`` set_id and content.
+
+    A hub with more shingles than a block holds is cut into blocks, and every two blocks meet in a cell.
+    """
+    blocks = members.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    cells = (members.join(blocks, "hub").withColumn("block", mine)
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("cell", F.least("block", "with") * F.col("blocks").cast("long") + F.greatest("block", "with")))
+    return (cells.join(content.select("set_id", "content"), "set_id").select("hub", "cell", "block", "set_id", "n", "content")
+            .repartition("hub", "cell").sortWithinPartitions("hub", "cell")
+            .mapInArrow(_compare(percent, whole), "a long, b long"))
+
+
 def _links(texts: DataFrame, scanned: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
     spark = texts.sparkSession
     # Both collected tables have a fixed size, whatever the corpus: COUNTERS numbers and MARKS bits.
     common = np.zeros(COUNTERS, np.int64)
     counted = scanned.where("counter is not null").groupBy("counter").agg(F.sum("seen").alias("seen")).toPandas()
     common[counted["counter"].to_numpy()] = counted["seen"].to_numpy()
-    posts = work.keep(texts.mapInArrow(_prefixes(width, percent, spark.sparkContext.broadcast(common)),
-                                       "shingle long, set_id long"), "posts")
-    hubs = posts.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    members = work.keep(posts.join(hubs, "shingle").select("hub", "set_id").distinct(), "members")
-    work.drop("posts")
-
-    marked = (members.select(F.pmod("set_id", F.lit(MARKS)).cast("int").alias("mark"))
+    posts = texts.mapInArrow(_prefixes(width, percent, spark.sparkContext.broadcast(common)), "shingle long, set_id long")
+    # Rare shingles come first, so few sets meet in one; the rows are two numbers each.
+    together = Window.partitionBy("shingle")
+    hubs = (posts.select("set_id", F.min("set_id").over(together).alias("hub"), F.max("set_id").over(together).alias("last"))
+            .where("hub < last").select("hub", "set_id").distinct())
+    sets = scanned.where("set_id is not null").select("set_id", F.col("n_shingles").alias("n"), F.col("outline").alias("content"))
+    sets = sets.dropDuplicates(["set_id"])
+    members = work.keep(hubs.join(sets.select("set_id", "n"), "set_id"), "members")
+    clusters = connected_components(_links_within(members, sets, percent, False), work)
+    clusters = work.keep(clusters.select(F.col("root").alias("hub"), F.col("node").alias("set_id"))
+                         .join(sets.select("set_id", "n"), "set_id"), "clusters")
+
+    marked = (clusters.select(F.pmod("set_id", F.lit(MARKS)).cast("int").alias("mark"))
               .groupBy(F.expr("mark div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, mark % 32))").alias("bits")).toPandas())
     bits = np.zeros(MARKS // 32, np.uint32)
     bits[marked["word"].to_numpy()] = marked["bits"].to_numpy().astype(np.uint32)
-    sets = work.keep(texts.mapInArrow(_marked_sets(width, spark.sparkContext.broadcast(bits)), "set_id long, n long, hashes binary")
-                     .dropDuplicates(["set_id"]), "sets")
-
-    # A hub with more shingles than a block holds is cut into blocks, and every two blocks meet in a cell.
-    sized = members.join(sets.select("set_id", "n"), "set_id")
-    blocks = sized.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    cells = (members.join(blocks, "hub").withColumn("block", mine)
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("hub", (F.least("block", "with") * F.col("blocks").cast("long") + F.greatest("block", "with")).alias("cell"),
-                     "block", "set_id"))
-    return (cells.join(sets.select("set_id", "hashes"), "set_id").select("hub", "cell", "block", "set_id", "hashes")
-            .repartition("hub", "cell").sortWithinPartitions("hub", "cell")
-            .mapInArrow(_compare(percent), "a long, b long"))
+    whole = (texts.mapInArrow(_marked_sets(width, spark.sparkContext.broadcast(bits)), "set_id long, content binary")
+             .dropDuplicates(["set_id"]))
+    return _links_within(clusters, whole, percent, True)
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
@@ -231,7 +288,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     kind = docs.select(F.col(f"`{id_column}`")).schema[0].dataType.simpleString()
     scanned = work.keep(
         docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("text_hash"), F.col(f"`{text}`"))
-        .mapInArrow(_scan(width), f"id {kind}, text_hash long, n_shingles long, set_id long, counter long, seen long"), "scanned")
+        .mapInArrow(_scan(width), f"id {kind}, text_hash long, n_shingles long, set_id long, outline binary, counter long, seen long"), "scanned")
     roots = connected_components(_links(texts, scanned, width, percent, work), work)
 
     rows = scanned.where("counter is null").select("id", "text_hash", "n_shingles", "set_id")

@@ -66,6 +66,22 @@ def test_bound_is_exact():
     assert not jaccard.block_links([np.arange(8, dtype=np.uint64), np.arange(1, 9, dtype=np.uint64)], np.zeros(2, int), True, 80)
 
 
+def test_outlines_allow_every_link():
+    rng = np.random.default_rng(3)
+    pool = np.unique(rng.integers(0, 1 << 63, 4000, np.uint64) * np.uint64(2))
+    sets = [np.sort(rng.choice(pool[:n + n // 8], n, replace=False)) for n in (6, 30, 31, 33, 240, 250, 260, 900, 1000, 1100) for _ in range(3)]
+    def close(a, b):
+        both = len(np.intersect1d(a, b))
+        return 100 * both >= 80 * (len(a) + len(b) - both)
+    sizes, outlines = np.array([len(s) for s in sets]), [jaccard.outline(s) for s in sets]
+    for i in range(len(sets)):
+        for j in range(i):
+            pair = [i, j]
+            if close(sets[i], sets[j]):
+                for side, within in ((np.zeros(2, int), True), (np.arange(2), False)):
+                    assert jaccard.outline_links(sizes[pair], [outlines[k] for k in pair], side, within, 80)
+
+
 def test_one_document_of_each_group_stays(spark, corpus):
     docs = spark.createDataFrame([(i, t, "own") for i, t in corpus], SCHEMA)
     kept = {r.doc_id for r in jaccard.keep_one_per_group(docs).collect()}
