@@ -52,8 +52,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a slice and, per text, where its words start (one more entry at the end)."""
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, length and hash of every word of a slice."""
     inside = ~_SPACE[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -63,7 +63,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & ~before)
     lengths = np.flatnonzero(inside & ~after) + 1 - starts
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return starts, lengths, np.zeros(0, np.uint64)
     # The letters of all words side by side, each with its place in its word.
     ends = np.cumsum(lengths)
     place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
@@ -71,7 +71,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     for i in np.flatnonzero(lengths > _LONG_WORD):
         word = data[starts[i]:starts[i] + lengths[i]].tobytes().lower()
         hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return starts, lengths, mix(hashes)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a slice and, per text, where its words start (one more entry at the end)."""
+    starts, _, hashes = words_of(data, offsets)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
