@@ -18,13 +18,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-#: Runs of text remembered by a worker, characters handled together, and entries of one tree array.
-REMEMBERED, SLICE_CHARS, TREE_CELLS = 400_000, 4 << 20, 1 << 21
+#: Runs of text remembered by a worker, bytes of text handled together, and entries of one tree array.
+REMEMBERED, SLICE_BYTES, TREE_CELLS = 200_000, 1 << 20, 1 << 18
 _NONE = np.int64(1) << np.int64(60)
 
 
@@ -173,16 +174,15 @@ def encoder(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts with about SLICE_CHARS characters."""
-    first, total = 0, 0
-    for i, text in enumerate(texts):
-        total += len(text or "")
-        if total >= SLICE_CHARS:
-            yield first, i + 1
-            first, total = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+def slices(column: pa.Array) -> Iterator[tuple[int, int, list[str | None]]]:
+    """Runs of texts with about SLICE_BYTES, as (first, last, texts)."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, "right")))
+        yield first, last, column.slice(first, last - first).to_pylist()
+        first = last
 
 
 def default_vocabulary() -> str:
@@ -219,9 +219,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", name: str
     definition = read_definition(docs.sparkSession, vocabulary)
 
     def run(values: pa.Array):
-        bpe, texts = encoder(definition.value), values.to_pylist()
-        for first, last in slices(texts):
-            ids = bpe.encode(texts[first:last])
+        bpe = encoder(definition.value)
+        for first, last, texts in slices(values):
+            ids = bpe.encode(texts)
             ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
             yield first, last, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 

@@ -69,10 +69,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_col
         bpe, closing, made = encoder(definition.value), np.array([end], "<u4").tobytes(), 0
         task = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for first, last in slices(texts):
+            for first, _, texts in slices(batch.column(1)):
                 row, number, length, crc = [], [], [], []
-                for i, ids in enumerate(bpe.encode(texts[first:last]), first):
+                for i, ids in enumerate(bpe.encode(texts), first):
                     ids += closing
                     for k in range(0, len(ids), 4 * capacity):
                         part = ids[k:k + 4 * capacity]
