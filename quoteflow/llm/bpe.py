@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 #: Runs of text remembered by a worker, bytes of text handled together, and entries of one tree array.
-REMEMBERED, SLICE_BYTES, TREE_CELLS = 200_000, 1 << 20, 1 << 18
+REMEMBERED, SLICE_BYTES, TREE_CELLS = 900_000, 1 << 20, 1 << 18
 _NONE = np.int64(1) << np.int64(60)
 
 
