@@ -27,7 +27,7 @@ from quoteflow.plans import ingest as ig
 from quoteflow.plans import polling as pl
 from quoteflow.sources import message_log as ml
 from quoteflow.sources import responses as rs
-from quoteflow.sources.store import QuoteStore, compact_table
+from quoteflow.sources.store import QuoteStore, compact_table, ensure_given_tables
 from quoteflow.streaming import jobs as sj
 
 LIVE_TOPIC, EOD_TOPIC = "live-quotes", "eod-quotes"
@@ -299,7 +299,7 @@ def distinct_symbols_daily(spark, root):
 
 
 def ensure_tables(spark, root):
-    return QuoteStore(spark, scratch(spark, "ensure_tables")).ensure_tables()
+    return ensure_given_tables(spark, f"{root}/live_quotes.parquet", f"{root}/quote_history.parquet")
 
 
 def topic_to_tables(spark, root):

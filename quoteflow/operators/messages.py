@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from quoteflow.functions.copies import spread
 from quoteflow.functions.fields import OPEN, PREV_CLOSE, PRICE, QUOTE_TIME, as_whole
 
-# Split at a comma followed by an even number of double quotes up to the end of the text:
-# a comma outside any quoted value.
-OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the commas that part values while a text is split; no feed text holds this run of control characters.
+_CUT = "\u0001\u0002\u0003"
 
 REJECT_REASONS = ["null_key", "null_value", "no_symbol_field", "too_few_values", "empty_symbol"]
 
@@ -25,13 +24,23 @@ def drop_null_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
 
 
+def split_outside_quotes(value: Column) -> Column:
+    """Pieces between the commas that an even number of double quotes follows.
+
+    The text is cut at its quotes; counted from the end, every other part lies outside them.
+    """
+    def marked(parts: Column) -> Column:
+        outside = lambda i: (F.size(parts) - 1 - i) % 2 == 0
+        return F.array_join(F.transform(parts, lambda p, i: F.when(outside(i), F.replace(p, F.lit(","), F.lit(_CUT))).otherwise(p)), '"')
+    return F.split(F.transform(F.array(F.split(value, '"', -1)), marked)[0], _CUT, -1)
+
+
 def split_values(value: Column) -> Column:
     """The value texts of a message, outer quote pairs removed, empty pieces kept.
 
     Well-formed values (every double quote sits at a piece boundary, so there are exactly two
-    per piece) take a literal split on the three-character separator, about four times
-    cheaper than the look-ahead pattern; any other text falls back to the pattern, which
-    gives the same pieces for well-formed text.
+    per piece) take a literal split on the three-character separator; any other text is cut
+    quote by quote, which is dearer and gives the same pieces for well-formed text.
     """
     inner = F.substring(value, 2, F.greatest(F.length(value) - 2, F.lit(0)))
     fast = F.split(inner, '","', -1)
@@ -39,7 +48,7 @@ def split_values(value: Column) -> Column:
     well_formed = (value.startswith('"') & value.endswith('"') & (F.length(value) >= 2)
                    & (n_quotes == F.size(fast) * 2))
     slow = F.transform(
-        F.split(value, OUTSIDE_QUOTES_COMMA, -1),
+        split_outside_quotes(value),
         lambda p: F.when((F.length(p) >= 2) & p.startswith('"') & p.endswith('"'),
                          F.substring(p, 2, F.length(p) - 2)).otherwise(p))
     return F.when(well_formed, fast).otherwise(slow)
@@ -103,19 +112,11 @@ def reject_reason() -> Column:
             .otherwise(F.get(bound, 0)))
 
 
-def distinct_messages(messages: DataFrame, dedupe_delay: str | None = "1 day") -> DataFrame:
+def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per seq; rows sharing a seq are exact copies of one landing.
 
-    On a stream the de-duplication state is bounded by a watermark ``dedupe_delay`` behind
-    the newest landing time seen. The log lands in arrival order, so only replays of old
-    files fall behind it, and those are copies. ``dedupe_delay=None`` remembers every seq.
+    A stream remembers every seq, so a message counts once however late it or a copy lands.
     """
-    if messages.isStreaming:
-        if dedupe_delay is None:
-            return messages.dropDuplicates(["seq"])
-        return (messages.withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
-                .withWatermark("_event_ts", dedupe_delay)
-                .dropDuplicates(["seq", "_event_ts"]).drop("_event_ts"))
     return messages.dropDuplicates(["seq"])
 
 
@@ -160,8 +161,10 @@ def record_id(symbol: Column, ts: Column) -> Column:
 
     The fraction loses trailing zeros but keeps one digit: .000 -> .0, .120 -> .12.
     """
-    frac = F.regexp_replace(F.date_format(ts, "SSS"), "0{1,2}$", "")
-    return F.concat(symbol, F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("."), frac)
+    # The text of a zone-less timestamp doesn't depend on the session's time zone.
+    text = ts.cast("timestamp_ntz").cast("string")
+    frac = F.regexp_replace(F.rpad(F.substring(text, 21, 3), 3, "0"), "0{1,2}$", "")
+    return F.concat(symbol, F.substring(text, 1, 19), F.lit("."), frac)
 
 
 def history_record_ids(records: DataFrame) -> DataFrame:

@@ -48,20 +48,14 @@ def stream_files(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def distinct_polls(responses: DataFrame, dedupe_delay: str | None = "1 day") -> DataFrame:
+def distinct_polls(responses: DataFrame) -> DataFrame:
     """One row per poll_id; repeated landings of a poll are exact copies.
 
     In a batch, bodies of polls landed once are not shuffled (see ``drop_copies``).
-    On a stream the de-duplication state is bounded by a watermark ``dedupe_delay`` behind
-    the newest poll time seen; responses landing later than that are not taken. With
-    ``dedupe_delay=None`` every poll id is remembered (exact, state grows with the polls).
+    A stream remembers every poll id, so a poll counts once however late it or a copy lands.
     """
     if responses.isStreaming:
-        if dedupe_delay is None:
-            return responses.dropDuplicates(["poll_id"])
-        return (responses.withColumn("_event_ts", F.col("polled_at").cast("timestamp"))
-                .withWatermark("_event_ts", dedupe_delay)
-                .dropDuplicates(["poll_id", "_event_ts"]).drop("_event_ts"))
+        return responses.dropDuplicates(["poll_id"])
     return spread(drop_copies(responses, "poll_id"), "poll_id")
 
 
@@ -90,7 +84,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A body is readable when it is present, parses as JSON and holds an array at
     quoteResponse.result; an empty array is readable. Quote values keep their body text.
     """
-    results = F.from_json(quote_numbers(F.col("body")), BODY_SCHEMA).getField("quoteResponse").getField("result")
+    # The reader takes single quotes, NaN and text after the document unless told otherwise.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.when(F.col("body").rlike(r"\}\s*\z"), quote_numbers(F.col("body")))
+    results = F.from_json(whole, BODY_SCHEMA, strict).getField("quoteResponse").getField("result")
     return (responses
             .withColumn("results", results)
             .withColumn("readable", F.col("results").isNotNull())

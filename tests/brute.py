@@ -7,7 +7,18 @@ import re
 
 import duckdb
 
-_SPLIT = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+
+def split(value: str) -> list[str]:
+    """Pieces between the commas that an even number of double quotes follows, read from the end."""
+    pieces, piece, quotes = [], [], 0
+    for c in reversed(value):
+        quotes += c == '"'
+        if c == "," and quotes % 2 == 0:
+            pieces.append("".join(reversed(piece)))
+            piece = []
+        else:
+            piece.append(c)
+    return [*reversed([*pieces, "".join(reversed(piece))])]
 
 
 def messages(folder: str) -> list[tuple]:
@@ -18,7 +29,7 @@ def messages(folder: str) -> list[tuple]:
 
 def decode(key: str, value: str):
     names = key.split(",")
-    values = [p[1:-1] if len(p) >= 2 and p[0] == '"' and p[-1] == '"' else p for p in _SPLIT.split(value)]
+    values = [p[1:-1] if len(p) >= 2 and p[0] == '"' and p[-1] == '"' else p for p in split(value)]
     fields = {}
     for n, v in zip(names, values):
         fields[n] = v

@@ -112,7 +112,8 @@ def test_stream_tick_sql_equals_project_ticks(spark):
     root = data_dir("odd")
     work = tempfile.mkdtemp(prefix="stream-ticks-", dir="/tmp")
     src, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
-    frames = _split(spark, f"{root}/quote_messages.parquet", "seq", 3)
+    # The newest messages land first: late ones count all the same.
+    frames = _split(spark, f"{root}/quote_messages.parquet", "seq", 3)[::-1]
     schema = spark.read.parquet(f"{root}/quote_messages.parquet").schema
     _land(frames, src, 0, 3)
     jobs.stream_tick_sql(spark, _stream_dir(spark, src, schema), out, ckpt, available_now=True).awaitTermination()
@@ -128,7 +129,7 @@ def test_stream_movers_board_exact_dedupe_any_landing_order(spark):
     frames = _split(spark, f"{root}/poll_responses.parquet", "poll_id", 3)
     _land(frames, src, 0, 3)
     jobs.stream_movers_board(_stream_dir(spark, src, RESPONSE_SCHEMA), spark.read.parquet(f"{root}/watchlist.parquet"),
-                             out, ckpt, available_now=True, dedupe_delay=None).awaitTermination()
+                             out, ckpt, available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
     want = sorted(tuple(r) for r in catalog.movers_board(spark, root).collect())
     assert got == want
