@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas, less for the share of its text that
 lies in links. It passes them to its container in full and to the containers above in falling
-parts. The best container is taken together with siblings that score well beside it; an article
-element counts as one container. Menus, forms, adverts, comments and the like earn nothing and
-are left out wherever they stand.
+parts. The best container is taken together with siblings that score well; an article element
+counts as one container. Menus, forms, adverts, comments and the like are left
+out wherever they stand, but a name alone never costs a page its article: an element that holds
+the article, or the most text, is kept whatever it is called.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from quoteflow.llm.workspace import without
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr br".split())
-_LEFT_OUT = frozenset("head title script style noscript template nav footer aside form button select textarea option input iframe "
-                      "object svg canvas audio video menu dialog".split())
+_LEFT_OUT = frozenset("head title script style noscript template button select textarea option input iframe object svg canvas audio "
+                      "video".split())
+#: Elements beside the article, unless they hold it.
+_ASIDE = frozenset("nav footer aside menu dialog".split())
 #: Words of a class, id or role that name something other than the article.
 _OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|"
                     r"subscri\w+|signup|login|sidebar|side|complementary|menu|nav\w*|breadcrumbs?|toolbar|masthead|footer|contentinfo|comments?|"
@@ -34,8 +37,13 @@ _ARTICLE = frozenset(("article", "main"))
 _ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
          "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 _HOLDS = frozenset("html body article main section div table ul ol dl blockquote".split())
-#: Share of the best score that a sibling needs, and share of links that makes a list entry a menu entry.
-_BESIDE, _LINKED = 0.2, 0.8
+#: Share of links that makes a list entry a menu entry, and one that ordinary text stays below.
+_LINKED, _FEW_LINKS = 0.8, 0.5
+#: Share of the best score that a sibling needs.
+_BESIDE = 0.2
+#: What text in a doubtful element counts for on a page that has an article elsewhere.
+_DOUBTFUL = 0.2
+_SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f][\"')\]\u201d\u2019\u00bb]*$")
 
 
 class _Tree(HTMLParser):
@@ -43,10 +51,10 @@ class _Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # By element: its parent, its tag, whether it is left out, whether it lies in an article.
-        self.parents, self.tags, self.out, self.within = [-1], ["html"], [False], [False]
+        # By element: its parent, its tag, whether it never has text, whether it seems to be no article, whether it lies in one.
+        self.parents, self.tags, self.out, self.doubtful, self.within = [-1], ["html"], [False], [False], [False]
         self.stack = [0]
-        self.blocks: list[tuple[int, str, float]] = []  # container, text, share of links
+        self.blocks: list[tuple[int, str, float, int]] = []  # container, text, share of links, innermost element
         self.parts: list[str] = []
         self.linked = 0
         self.links = 0
@@ -56,7 +64,7 @@ class _Tree(HTMLParser):
             text = " ".join("".join(self.parts).split())
             if text and not self.out[self.stack[-1]]:
                 holder = next(n for n in reversed(self.stack) if self.tags[n] not in _INLINE)
-                self.blocks.append((holder, text, min(1.0, self.linked / len(text))))
+                self.blocks.append((holder, text, min(1.0, self.linked / len(text)), self.stack[-1]))
             self.parts, self.linked = [], 0
 
     def _close(self, position: int) -> None:
@@ -81,18 +89,20 @@ class _Tree(HTMLParser):
                         break
                 elif open_tag in _HOLDS:
                     break
-        out = self.out[self.stack[-1]] or tag in _LEFT_OUT
+        out, doubtful = self.out[self.stack[-1]] or tag in _LEFT_OUT, False
         if not out and tag not in _ARTICLE and tag not in ("body", "html"):
             inside = self.within[self.stack[-1]]
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            out = (bool(named and _OTHER.search(named)) or any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-                   or not inside and (tag == "header" or bool(re.search(r"(?:^|\s)(?:site-?)?header(?:$|\s)", named))))
-        if out and not self.out[self.stack[-1]]:
+            out = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
+            doubtful = (tag == "form" or tag in _ASIDE or bool(named and _OTHER.search(named))
+                        or not inside and (tag == "header" or bool(re.search(r"(?:^|\s)(?:site-?)?header(?:$|\s)", named))))
+        if doubtful or out and not self.out[self.stack[-1]]:
             self._block()
         self.within.append(tag in _ARTICLE or self.within[self.stack[-1]])
         self.parents.append(self.stack[-1])
         self.tags.append(tag)
         self.out.append(out)
+        self.doubtful.append(doubtful)
         self.stack.append(len(self.tags) - 1)
         self.links += tag == "a"
 
@@ -100,7 +110,7 @@ class _Tree(HTMLParser):
         for position in range(len(self.stack) - 1, 0, -1):
             node = self.stack[position]
             if self.tags[node] == tag:
-                if tag in _INLINE and not self.out[node]:
+                if tag in _INLINE and not self.out[node] and not self.doubtful[node]:
                     self.links -= tag == "a"
                     del self.stack[position]
                 else:
@@ -116,6 +126,49 @@ class _Tree(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _ordinary(tag: str, text: str, links: float) -> bool:
+    """Whether a block is running text: few links, and an element made for text or a whole sentence."""
+    return links < _FEW_LINKS and (tag not in _HOLDS and tag != "form" or bool(_SENTENCE.search(text)))
+
+
+def _sums(parents: list[int], own: list[float]) -> list[float]:
+    """What every element holds together with all elements in it."""
+    total = own.copy()
+    for node in range(len(parents) - 1, 0, -1):
+        total[parents[node]] += total[node]
+    return total
+
+
+def _weights(tree: _Tree) -> list[float]:
+    """What the text in each element counts for; 0 leaves it out."""
+    tags, parents = tree.tags, tree.parents
+    # The doubtful element that each element belongs to, 0 for none, and -1 in a menu, a footer and the like.
+    part, own, ordinary = [0], [0.0] * len(tags), {0: 0}
+    for node in range(1, len(tags)):
+        above = part[parents[node]]
+        part.append(above if above < 0 or not tree.doubtful[node] else -1 if tags[node] in _ASIDE else node)
+    for holder, text, links, inner in tree.blocks:
+        own[inner] += len(text)
+        if part[inner] >= 0 and _ordinary(tags[holder], text, links):
+            ordinary[part[inner]] = ordinary.get(part[inner], 0) + len(text)
+    held, kept = _sums(parents, own), {}
+
+    def keep(node: int, weight: float) -> None:
+        while node > 0:
+            if tree.doubtful[node]:
+                kept.setdefault(node, weight)
+            node = parents[node]
+
+    articles = [max(found, key=lambda n: (held[n], -n)) for tag in _ARTICLE if (found := [n for n, t in enumerate(tags) if t == tag and held[n]])]
+    for node in articles:
+        keep(node, 1.0)
+    keep(max(ordinary, key=lambda n: (ordinary[n], -n)), _DOUBTFUL if articles else 1.0)
+    weights = [1.0]
+    for node in range(1, len(tags)):
+        weights.append(weights[parents[node]] * (kept.get(node, 0.0) if tree.doubtful[node] else 1.0))
+    return weights
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by blank lines; empty for a page without one."""
     if not html:
@@ -124,13 +177,13 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     tree._block()
-    tags, parents = tree.tags, tree.parents
-    blocks = [b for b in tree.blocks if not (b[2] >= _LINKED and tags[b[0]] in ("li", "ul", "ol"))]
+    tags, parents, weights = tree.tags, tree.parents, _weights(tree)
+    blocks = [b for b in tree.blocks if weights[b[3]] and not (b[2] >= _LINKED and tags[b[0]] in ("li", "ul", "ol"))]
     if not blocks:
         return ""
     scores: dict[int, float] = {}
-    for holder, text, links in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links)
+    for holder, text, links, inner in blocks:
+        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links) * weights[inner]
         node = parents[holder] if holder and tags[holder] not in _HOLDS else holder
         share = 1.0
         while node >= 0 and share > 0.01:
@@ -145,11 +198,11 @@ def main_text(html: str | None) -> str:
     else:
         beside = [n for n, s in scores.items() if parents[n] == parents[best] and s >= _BESIDE * scores[best]]
         # Paragraphs and headings of the container above stand beside the best one too.
-        taken = {best, *beside, *(h for h, _, links in blocks if parents[h] == parents[best] and tags[h] not in _HOLDS and links < 0.5)}
+        taken = {best, *beside, *(h for h, _, links, _ in blocks if parents[h] == parents[best] and tags[h] not in _HOLDS and links < _FEW_LINKS)}
     inside = []
     for node, parent in enumerate(parents):
         inside.append(node in taken or (parent >= 0 and inside[parent]))
-    return "\n\n".join(text for holder, text, _ in blocks if inside[holder])
+    return "\n\n".join(text for holder, text, *_ in blocks if inside[holder])
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -33,3 +33,15 @@ def test_cut_off_and_odd_pages(spark):
     out = {r.page_id: r.text for r in extract_text(rows).collect()}
     assert [out[i] for i in range(len(pages))] == ["", "", "", out[3], "plain text", "left open", "", "deep", "deep", out[9]]
     assert out[9].replace("\n\n", "") == "ab"
+
+
+@pytest.mark.parametrize("around", ["<div class='layout with-sidebar'>%s</div>", "<div class='has-comments'>%s</div>", "<div id='search-page'>%s</div>",
+                                    "<form action='/'>%s</form>", "<form><div class='has-comments'>%s</div></form>"])
+@pytest.mark.parametrize("article", ["<article>%s</article>", "<main>%s</main>", "<div>%s</div>"])
+def test_names_of_wrappers_cost_no_article(around, article):
+    assert main_text(PAGE % (around % (article % BODY))) == TEXT
+
+
+def test_long_comments_do_not_replace_the_article():
+    comments = "<div id='comments'>" + "<p>A reader, who writes.</p>" * 9 + "</div>"
+    assert main_text(f"<body><article>{BODY}</article>{comments}</body>") == TEXT
