@@ -3,7 +3,7 @@
 Every paragraph earns points for its length and its commas, less for the share of its text that
 lies in links. It passes them to its container in full and to the containers above in falling
 parts. The best container is taken together with siblings that score well; an article element
-counts as one container. Menus, forms, adverts, comments and the like are left
+counts as one container and is taken whole. Menus, forms, adverts, comments and the like are left
 out wherever they stand, but a name alone never costs a page its article: an element that holds
 the article, or the most text, is kept whatever it is called.
 """
@@ -178,17 +178,22 @@ def main_text(html: str | None) -> str:
     tree.close()
     tree._block()
     tags, parents, weights = tree.tags, tree.parents, _weights(tree)
-    blocks = [b for b in tree.blocks if weights[b[3]] and not (b[2] >= _LINKED and tags[b[0]] in ("li", "ul", "ol"))]
-    if not blocks:
-        return ""
+    blocks = [b for b in tree.blocks if weights[b[3]]]
     scores: dict[int, float] = {}
     for holder, text, links, inner in blocks:
+        if links >= _LINKED and tags[holder] in ("li", "ul", "ol"):
+            continue
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links) * weights[inner]
         node = parents[holder] if holder and tags[holder] not in _HOLDS else holder
         share = 1.0
         while node >= 0 and share > 0.01:
             scores[node] = scores.get(node, 0) + points * share
             node, share = parents[node], share / 2
+    if not scores:
+        # Nothing but lists of links: an article if the page calls it one, otherwise a menu.
+        scores = {holder: 0.0 for holder, *_ in blocks if tree.within[holder]}
+        if not scores:
+            return ""
     best = max(scores, key=lambda n: (scores[n], -n))
     above = best
     while above >= 0 and tags[above] not in _ARTICLE:

@@ -45,3 +45,11 @@ def test_names_of_wrappers_cost_no_article(around, article):
 def test_long_comments_do_not_replace_the_article():
     comments = "<div id='comments'>" + "<p>A reader, who writes.</p>" * 9 + "</div>"
     assert main_text(f"<body><article>{BODY}</article>{comments}</body>") == TEXT
+
+
+@pytest.mark.parametrize("article", ["<article>%s</article>", "<div>%s</div>"])
+def test_lists_of_links_in_the_article_are_kept(article):
+    sources = "<h2>Sources</h2><ol><li><a href='/a'>First source</a></li><li><a href='/b'>Second source</a></li></ol>"
+    assert main_text(PAGE % (article % (BODY + sources))) == TEXT + "\n\nSources\n\nFirst source\n\nSecond source"
+    assert main_text("<ul><li><a href='/'>Home</a></li></ul>") == ""
+    assert main_text("<article><ul><li><a href='/a'>Source</a></li></ul></article>") == "Source"
