@@ -2,7 +2,7 @@
 
 Every paragraph earns points for its length and its commas, less for the share of its text that
 lies in links. It passes them to its container in full and to the containers above in falling
-parts. The best container is taken together with siblings that score well; an article element
+parts. The best container is taken together with the ordinary text beside it; an article element
 counts as one container and is taken whole. Menus, forms, adverts, comments and the like are left
 out wherever they stand, but a name alone never costs a page its article: an element that holds
 the article, or the most text, is kept whatever it is called.
@@ -39,8 +39,6 @@ _ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "d
 _HOLDS = frozenset("html body article main section div table ul ol dl blockquote".split())
 #: Share of links that makes a list entry a menu entry, and one that ordinary text stays below.
 _LINKED, _FEW_LINKS = 0.8, 0.5
-#: Share of the best score that a sibling needs.
-_BESIDE = 0.2
 #: What text in a doubtful element counts for on a page that has an article elsewhere.
 _DOUBTFUL = 0.2
 _SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f][\"')\]\u201d\u2019\u00bb]*$")
@@ -201,9 +199,15 @@ def main_text(html: str | None) -> str:
     if above >= 0:
         taken = {above}
     else:
-        beside = [n for n, s in scores.items() if parents[n] == parents[best] and s >= _BESIDE * scores[best]]
+        size, linked, ordinary = ([0.0] * len(tags) for _ in range(3))
+        for holder, text, links, _ in blocks:
+            size[holder] += len(text)
+            linked[holder] += len(text) * links
+            ordinary[holder] += _ordinary(tags[holder], text, links)
+        size, linked, ordinary = (_sums(parents, x) for x in (size, linked, ordinary))
         # Paragraphs and headings of the container above stand beside the best one too.
-        taken = {best, *beside, *(h for h, _, links, _ in blocks if parents[h] == parents[best] and tags[h] not in _HOLDS and links < _FEW_LINKS)}
+        taken = {best, *(n for n, parent in enumerate(parents)
+                         if parent == parents[best] and ordinary[n] and linked[n] < _FEW_LINKS * size[n])}
     inside = []
     for node, parent in enumerate(parents):
         inside.append(node in taken or (parent >= 0 and inside[parent]))

@@ -53,3 +53,10 @@ def test_lists_of_links_in_the_article_are_kept(article):
     assert main_text(PAGE % (article % (BODY + sources))) == TEXT + "\n\nSources\n\nFirst source\n\nSecond source"
     assert main_text("<ul><li><a href='/'>Home</a></li></ul>") == ""
     assert main_text("<article><ul><li><a href='/a'>Source</a></li></ul></article>") == "Source"
+
+
+def test_short_sections_beside_a_long_one_are_kept():
+    long = "<p>A part, which is long, and has commas, many of them, so that it scores well.</p>" * 12
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/b'>Other pages</a></li></ul></div>"
+    text = main_text(PAGE % f"<div>{menu}<div>{long}</div><div><p>Thanks for reading.</p></div></div>")
+    assert text.count("A part") == 12 and text.endswith("Thanks for reading.") and "Home" not in text
