@@ -13,15 +13,19 @@ shortest such runs from each line forwards and backwards: together they cover ev
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.workspace import Workspace, without
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     """Every line with words: its document, its number among them (n) and in the text (at), a hash, its words."""
-    words = lambda line: F.size(F.filter(F.split(line, " "), lambda w: ~w.isin("", "\r", "\t")))
+    words = lambda line: F.size(_words(line))
     lines = F.transform(F.split(F.col(f"`{text}`"), "\n"), lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("line"), words(line).alias("words")))
     return (docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(f"`{id_column}`", f"`{text}`").alias("doc"),
@@ -92,7 +96,7 @@ def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "
 
     The first copy, by id, stays; each distinct line stays somewhere. ``removed_lines`` counts
     what a text has lost; a text that was a copy as a whole is left empty. Words are parted by
-    blanks. Rows that repeat id and text count as one document and come out alike; a null id
+    ASCII white space. Rows that repeat id and text count as one document and come out alike; a null id
     comes last. Null, empty and blank texts stay as they are. An input column removed_lines is
     replaced.
     """

@@ -49,3 +49,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [by[i, "own"] for i in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert by[50, "b"] == long and by[60, "c"] == "" and by[None, None] == ""
     assert drop_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_words_are_parted_by_any_white_space(spark):
+    for space in "\t\x0b\x0c\r":
+        line = text(random.Random(4), 60).replace(" ", space)
+        rows = [(1, f"one\n{line}"), (2, f"two\n{line}")]
+        out = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "two"}
