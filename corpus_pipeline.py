@@ -24,8 +24,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less later copies of passages of 50 words and more; those that were nothing else go."""
-    left = line_runs.drop_repeated_runs(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    changed = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    lost = F.col("removed_lines") + F.col("removed_words") > 0
+    left = line_runs.drop_repeated_passages(docs).where(~lost | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = F.when(lost, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed).select(*docs.columns)
 
 

@@ -9,15 +9,24 @@ stays at its first place and is removed at the later ones.
 
 A passage repeats if a run of at least ``min_words`` words does. It is enough to look at the
 shortest such runs from each line forwards and backwards: together they cover every longer one.
+
+Passages that start or end inside a line are then found word by word in what is left. Words picked
+by their hash mark places so that equal passages have equal marks, at least one in each. Only
+around marks that occur again are all runs of ``min_words`` words compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.workspace import Workspace, without
 
+#: One word in so many marks its place.
+_MARKED = 8
+
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -113,7 +122,92 @@ def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "
                     F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(_words(text), lambda w: F.xxhash64(w))
+
+
+def _hash_of_run(hashes: Column, start: Column, length: int) -> Column:
+    return F.xxhash64(F.slice(hashes, start + 1, F.lit(length)))
+
+
+def _marks(hashes: Column, min_words: int) -> Column:
+    """(at, mark) of a text: every run of ``min_words`` words holds one whose place depends on the run alone.
+
+    A mark covers half as many words. It starts at a picked word, or where none was picked for so
+    long that a run could otherwise be without one.
+    """
+    length = (min_words + 1) // 2
+    gap, last = min_words - length, F.size(hashes) - length
+    picked = F.filter(F.sequence(F.lit(0), last), lambda i: F.pmod(F.get(hashes, i), F.lit(_MARKED)) == 0)
+    between = lambda ends: F.flatten(F.zip_with(
+        F.concat(F.array(F.lit(-1)), ends), F.concat(ends, F.array(last + 1)),
+        lambda a, b: F.when(a + gap + 1 < b, F.sequence(a + gap + 1, b - 1)).otherwise(F.array().cast("array<int>"))))
+    places = _bind(picked, lambda ends: F.concat(ends, between(ends)))
+    return F.transform(places, lambda i: F.struct(i.alias("at"), _hash_of_run(hashes, i, length).alias("mark")))
+
+
+def repeated_words(docs: DataFrame, id_column: str, text: str, min_words: int, work: Workspace) -> DataFrame:
+    """(doc, starts): where in a document runs of ``min_words`` words start that stand at an earlier place too.
+
+    ``doc`` is xxhash64 of id and text; words are counted from 0.
+    """
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(f"`{id_column}`", f"`{text}`").alias("doc"), F.col(f"`{text}`").alias("text"))
+    marks = work.keep(texts.select("doc", F.explode(_bind(_word_hashes(F.col("text")), lambda h: F.when(
+        F.size(h) >= min_words, _marks(h, min_words)))).alias("x")).select("doc", "x.*"), "marks")
+    often = marks.groupBy("mark").count().where("count > 1").select("mark")
+    near = work.keep(marks.join(often, "mark").groupBy("doc").agg(F.collect_set("at").alias("near")), "near")
+    work.drop("marks")
+
+    reach = min_words - (min_words + 1) // 2
+    around = lambda h: F.array_distinct(F.flatten(F.transform("near", lambda i: F.sequence(
+        F.least(F.greatest(i - reach, F.lit(0)), F.size(h) - min_words), F.least(i, F.size(h) - min_words)))))
+    runs = work.keep(texts.join(near, "doc").select("id", "doc", F.explode(_bind(_word_hashes(F.col("text")), lambda h: F.transform(
+        around(h), lambda i: F.struct(i.alias("at"), _hash_of_run(h, i, min_words).alias("run"))))).alias("x"))
+        .select("id", "doc", "x.*").distinct(), "word_runs")
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "doc", "at")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    # A run that overlaps its first place is one passage of repeating words, not a copy.
+    return (runs.join(first, "run").where((F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words))
+            .groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("starts")))
+
+
+def _without_words(text: Column, starts: Column, min_words: int) -> Column:
+    """``text`` less the runs of ``min_words`` words at ``starts``; where a run ended a line, the line still ends."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    kept = lambda all_pieces: F.zip_with(
+        F.concat(F.array(F.lit(0)), F.transform(starts, lambda i: i + min_words)), F.concat(starts, F.array(F.size(all_pieces))),
+        lambda a, b: F.concat(
+            F.when((a > 0) & (a <= b) & F.get(all_pieces, a - 1).contains("\n"), "\n").otherwise(""),
+            F.array_join(F.slice(all_pieces, a + 1, F.greatest(b - a, F.lit(0))), "")))
+    return F.concat(F.regexp_extract(text, r"^[\x20\x09-\x0D]*", 0), _bind(pieces, lambda p: F.array_join(kept(p), "")))
+
+
+def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
+    """``docs`` without the later copies of passages of at least ``min_words`` words, wherever in a line they start.
+
+    Whole lines go first, as in ``drop_repeated_runs``; ``removed_words`` counts the words that a
+    text has lost beyond these. An input column of this name is replaced.
+    """
+    work = Workspace(docs.sparkSession, "passages")
+    left = work.keep(drop_repeated_runs(without(docs, "removed_words"), id_column, text, min_words), "left")
+    starts = repeated_words(left, id_column, text, min_words, work)
+    value, rows = F.col(f"row.`{text}`"), left.select(F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("row"),
+                                                      F.xxhash64(f"`{id_column}`", f"`{text}`").alias("doc"))
+    # Each run adds what reaches beyond the run before it.
+    lost = F.aggregate("starts", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda sum_, i: F.struct(
+        (sum_["n"] + i + min_words - F.greatest(i, sum_["end"])).alias("n"), (i + min_words).alias("end")), lambda sum_: sum_["n"])
+    return (rows.join(starts, "doc", "left")
+            .select(*[F.when(F.col("starts").isNull(), value).otherwise(_without_words(value, F.col("starts"), min_words)).alias(c)
+                      if c == text else F.col(f"row.`{c}`") for c in left.columns],
+                    F.coalesce(lost, F.lit(0)).alias("removed_words")))
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents with later copies of passages of 50 words and more taken out."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return drop_repeated_runs(docs).select("doc_id", "removed_lines", "text")
+    return drop_repeated_passages(docs).select("doc_id", "removed_lines", "removed_words", "text")

@@ -2,7 +2,7 @@
 
 import random
 
-from quoteflow.llm.line_runs import drop_repeated_runs
+from quoteflow.llm.line_runs import drop_repeated_passages, drop_repeated_runs
 from tests.llm.rows import ODD_TEXTS, text
 
 
@@ -57,3 +57,33 @@ def test_words_are_parted_by_any_white_space(spark):
         rows = [(1, f"one\n{line}"), (2, f"two\n{line}")]
         out = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "two"}
+
+
+def test_passages_inside_lines_go_as_in_a_plain_search(spark):
+    rng, least = random.Random(5), 10
+    stock = [text(rng, n).split(" ") for n in (9, 10, 11, 14, 30)] + [["same"] * 25]
+    rows = []
+    for i in range(60):
+        words = []
+        for _ in range(rng.randrange(4)):
+            words += text(rng, rng.choice((1, 7, 20))).split(" ") + rng.choice(stock)
+        rows.append((i, "".join(w + rng.choice("    \n") for w in words)))
+    # What the line search leaves, less every later copy of a run of words.
+    lines, seen, want = plain(rows, least), {}, {}
+    for i, t in sorted(lines.items()):
+        words, gone = t.split(), set()
+        for a in range(len(words) - least + 1):
+            doc, first = seen.setdefault(tuple(words[a:a + least]), (i, a))
+            if doc != i or a >= first + least:
+                gone.update(range(a, a + least))
+        want[i] = [w for k, w in enumerate(words) if k not in gone], len(gone)
+    out = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=least).collect()
+    assert {r.doc_id: (r.text.split(), r.removed_words) for r in out} == want
+    assert sum(r.removed_words > 0 for r in out) > 20
+
+
+def test_text_around_a_passage_stays_as_it_was(spark):
+    passage = text(random.Random(6), 55)
+    rows = [(1, f"One {passage} two."), (2, f"  Three\tfour {passage}\nfive  six\n"), (3, None), (4, "")]
+    out = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "  Three\tfour \nfive  six\n", 3: None, 4: ""}
