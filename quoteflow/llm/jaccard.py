@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.components import connected_components
@@ -243,20 +243,26 @@ def _links_within(members: DataFrame, content: DataFrame, percent: int, whole: b
             .mapInArrow(_compare(percent, whole), "a long, b long"))
 
 
+def hubs_of(posts: DataFrame) -> DataFrame:
+    """(hub, set_id): every set that meets others in a shingle, with the smallest of them.
+
+    The ends of a shingle are summed up before they travel, and a join can split a common one.
+    """
+    ends = posts.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
+    return posts.join(ends.select("shingle", "hub"), "shingle").select("hub", "set_id").distinct()
+
+
 def _links(texts: DataFrame, scanned: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
     spark = texts.sparkSession
     # Both collected tables have a fixed size, whatever the corpus: COUNTERS numbers and MARKS bits.
     common = np.zeros(COUNTERS, np.int64)
     counted = scanned.where("counter is not null").groupBy("counter").agg(F.sum("seen").alias("seen")).toPandas()
     common[counted["counter"].to_numpy()] = counted["seen"].to_numpy()
-    posts = texts.mapInArrow(_prefixes(width, percent, spark.sparkContext.broadcast(common)), "shingle long, set_id long")
-    # Rare shingles come first, so few sets meet in one; the rows are two numbers each.
-    together = Window.partitionBy("shingle")
-    hubs = (posts.select("set_id", F.min("set_id").over(together).alias("hub"), F.max("set_id").over(together).alias("last"))
-            .where("hub < last").select("hub", "set_id").distinct())
+    posts = work.keep(texts.mapInArrow(_prefixes(width, percent, spark.sparkContext.broadcast(common)), "shingle long, set_id long"), "posts")
     sets = scanned.where("set_id is not null").select("set_id", F.col("n_shingles").alias("n"), F.col("outline").alias("content"))
     sets = sets.dropDuplicates(["set_id"])
-    members = work.keep(hubs.join(sets.select("set_id", "n"), "set_id"), "members")
+    members = work.keep(hubs_of(posts).join(sets.select("set_id", "n"), "set_id"), "members")
+    work.drop("posts")
     clusters = connected_components(_links_within(members, sets, percent, False), work)
     clusters = work.keep(clusters.select(F.col("root").alias("hub"), F.col("node").alias("set_id"))
                          .join(sets.select("set_id", "n"), "set_id"), "clusters")

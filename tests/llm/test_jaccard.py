@@ -98,3 +98,10 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_common_shingle_is_not_gathered_in_one_task(spark):
+    posts = spark.createDataFrame([(1, i) for i in range(5, 40)] + [(2, 7), (2, 3), (3, 1), (3, 1)], "shingle long, set_id long")
+    hubs = jaccard.hubs_of(posts)
+    assert sorted(map(tuple, hubs.collect())) == [(3, 3), (3, 7)] + [(5, i) for i in range(5, 40)]
+    assert "Window" not in hubs._jdf.queryExecution().executedPlan().toString()
