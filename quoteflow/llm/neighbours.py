@@ -106,19 +106,21 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, share:
     large where they fill the space evenly. Ties go to the smaller id, ranks start at 1.
 
     Centroids are fitted on SAMPLE vectors, chosen by a hash of the id; all rows are indexed.
-    Rows with a null id and vectors that are null, empty, zero, of another length than the
-    sample's first, or that hold null or non-finite components take no part.
+    Rows with a null id and vectors that are null, empty, zero, of another length than most,
+    or that hold null or non-finite components take no part.
     """
     work, spark = Workspace(vectors.sparkSession, "neighbours"), vectors.sparkSession
     value = F.col(f"`{embedding}`").cast("array<double>")
     fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     rows = vectors.select(F.col(f"`{id_column}`").cast("long").alias("id"), value.alias("v"), queries.alias("asks")).where(
         F.col("id").isNotNull() & F.forall("v", fine) & F.exists("v", lambda x: x != 0))
-    sample = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    if sample.empty:
+    length = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(sample["v"].iloc[0])
-    points = np.array([v for v in sample["v"] if len(v) == width])
+    width = length["width"]
+    rows = rows.where(F.size("v") == width)
+    sample = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    points = np.array(sample["v"].tolist())
     cut = width // 2
     halves = _centroids(points[:, :cut]), _centroids(points[:, cut:])
 
@@ -129,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, share:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in flat], pa.binary()), batch.column(2),
                                               pa.array(cell.astype(np.int32))], ["id", "v", "asks", "cell"])
 
-    index = work.keep(rows.where(F.size("v") == width).mapInArrow(assign, "id long, v binary, asks boolean, cell int"), "index")
+    index = work.keep(rows.mapInArrow(assign, "id long, v binary, asks boolean, cell int"), "index")
     # One number per pair of centroids.
     counts = np.zeros(len(halves[0]) * len(halves[1]), np.int64)
     for cell, n in index.groupBy("cell").count().collect():

@@ -37,3 +37,10 @@ def test_odd_vectors_and_few_candidates(spark):
     out = neighbours.nearest_neighbours(spark.createDataFrame(rows, SCHEMA).coalesce(1), F.col("vec_id") % 20 == 0).collect()
     assert {tuple(r) for r in out} == {(0, 1, 1, 2.0), (0, 2, 20, 2.0), (20, 1, 0, 2.0), (20, 2, 1, 0.0)}
     assert neighbours.nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_one_vector_of_another_length_leaves_the_others_in(spark):
+    odd = spark.range(30).orderBy(F.xxhash64("id"), "id").first().id
+    rows = [(i, [1.0, float(i)] + [1.0] * (i == odd), None) for i in range(30)]
+    out = neighbours.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.lit(True), k=3, share=1.0).collect()
+    assert {r.query_id for r in out} == set(range(30)) - {odd} and len(out) == 29 * 3
