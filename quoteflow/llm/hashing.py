@@ -29,8 +29,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# A number for each byte, the same for A-Z and a-z, and an odd factor for each place in a word.
-_LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * _A)
+# A number for each byte (in _LETTERS the same for A-Z and a-z) and an odd factor for each place in a word.
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _A)
+_LETTERS = _EXACT.copy()
 _LETTERS[65:91] = _LETTERS[97:123]
 _PLACES = mix(np.arange(1001, 1001 + _LONG_WORD, dtype=np.uint64) * _A) | np.uint64(1)
 
@@ -52,9 +53,13 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, length and hash of every word of a slice."""
-    inside = ~_SPACE[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE, lower: bool = True,
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, length and hash of every word of a slice.
+
+    ``breaks`` marks the bytes that part words; with ``lower`` off, A-Z and a-z differ.
+    """
+    inside = ~breaks[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[1:-1]
@@ -67,9 +72,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     # The letters of all words side by side, each with its place in its word.
     ends = np.cumsum(lengths)
     place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
-    hashes = np.add.reduceat(_LETTERS[data[inside]] * _PLACES[place & (_LONG_WORD - 1)], ends - lengths)
+    letters = _LETTERS if lower else _EXACT
+    hashes = np.add.reduceat(letters[data[inside]] * _PLACES[place & (_LONG_WORD - 1)], ends - lengths)
     for i in np.flatnonzero(lengths > _LONG_WORD):
-        word = data[starts[i]:starts[i] + lengths[i]].tobytes().lower()
+        word = data[starts[i]:starts[i] + lengths[i]].tobytes()
+        word = word.lower() if lower else word
         hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
     return starts, lengths, mix(hashes)
 
