@@ -206,7 +206,18 @@ def watchlist_coverage(spark, root):
 
 def poll_to_topic(spark, root):
     out = scratch(spark, "poll_to_topic")
-    return pl.run_polling_job(spark, _responses(spark, root), table(spark, root, "watchlist"), out)
+    return pl.run_polling_job(spark, _responses(spark, root), table(spark, root, "watchlist"), out).select(*pl.MESSAGE_COLUMNS)
+
+
+def publish_log(spark, root, runs=3):
+    """The lasting log after several runs of the polling job, each over the feeds' next polls."""
+    out, responses = scratch(spark, "publish_log"), _responses(spark, root)
+    low, high = responses.agg(F.min("poll_id"), F.max("poll_id")).first()
+    size = ((high or 0) - (low or 0)) // runs + 1
+    for run in range(runs):
+        part = responses.where(F.expr(f"(poll_id - {low or 0}) div {size}") == run)
+        log = pl.run_polling_job(spark, part, table(spark, root, "watchlist"), out)
+    return log
 
 
 def write_messages(spark, root):

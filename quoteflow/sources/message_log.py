@@ -16,6 +16,8 @@ MESSAGE_SCHEMA = StructType([
     StructField("msg_value", StringType()),
     StructField("ingest_ts", TimestampNTZType()),
 ])
+# Partitions that a topic may have at most.
+MOST_PARTITIONS = 1 << 16
 
 
 def read_messages(spark: SparkSession, path: str, topic: str = "live-quotes", streaming: bool = False,
@@ -32,12 +34,13 @@ def read_messages_kafka(spark: SparkSession, bootstrap_servers: str, topic: str
                         starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to one Kafka topic as a stream with the log's columns.
 
-    Kafka orders messages only within a partition, so producers key messages by symbol and the
-    arrival number is the offset, which orders a symbol's messages. Needs the Kafka connector.
+    Kafka orders messages only within a partition, which holds all messages of a symbol, and counts
+    offsets for each partition anew. The arrival number therefore joins the two: it is unique in the
+    topic and orders a symbol's messages. Needs the Kafka connector.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("offset").alias("seq"), F.col("topic"),
+    return raw.select((F.col("offset") * MOST_PARTITIONS + F.col("partition")).alias("seq"), F.col("topic"),
                       F.col("key").cast("string").alias("msg_key"),
                       F.col("value").cast("string").alias("msg_value"),
                       F.col("timestamp").cast("timestamp_ntz").alias("ingest_ts"))
