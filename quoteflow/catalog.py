@@ -265,10 +265,10 @@ def upsert_live(spark, root):
     store = QuoteStore(spark, scratch(spark, "upsert_live"))
     store.ensure_tables()
     store.write_live(_live(spark, root), 0)
-    store.commit(0, 0, None)
-    merged = tb.upsert_live(store.read_live(before=1), _last_writes(spark, root))
+    store.commit(0, 0)
+    merged = tb.upsert_live(store.read_live(), _last_writes(spark, root))
     store.write_live(tb.entries_to_live(merged).withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), 1)
-    store.commit(1, 1, None)
+    store.commit(1, 1)
     return ig.live_table_entries(store)
 
 
@@ -327,7 +327,7 @@ def seed_store(store: QuoteStore, live: DataFrame, history: DataFrame) -> None:
         .withColumn("quote_epoch", ms.quote_epoch(F.col("fields")))
         .withColumn("quote_date", ms.quote_date(F.col("quote_epoch"))), -1)
     store.write_live(live, -1)
-    store.commit(-1, -1, None)
+    store.commit(-1, -1)
 
 
 # -- stored tables and views ---------------------------------------------------------------
@@ -380,7 +380,7 @@ def rebuild_live_from_history(spark, root):
     store = QuoteStore(spark, scratch(spark, "rebuild_live"))
     store.ensure_tables()
     store.write_live(tb.entries_to_live(rebuilt, "written_at"), 0)
-    store.commit(0, 0, None)
+    store.commit(0, 0)
     return rebuilt
 
 

@@ -1,67 +1,66 @@
 """The ingest job: one topic of the message log validated, decoded and written to both tables.
 
-Each batch (a batch run or a micro-batch) is validated once and persisted across its three
-writes: rejects to quarantine, accepted messages appended to history, then the live table
-rewritten as a new complete snapshot, and finally the commit row that marks the batch done.
+Each batch (a batch run or a micro-batch) writes its rejects to quarantine and its accepted messages
+to history; the live table is then rewritten from what history got, and the commit marks the batch
+done. A message is known by its topic and seq, so one that comes again, from a restarted stream, a
+new checkpoint or a second run, is stored once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators.messages import history_rows, rejected, validate_messages
-from quoteflow.operators.tables import entries_to_live, upsert_live
+from quoteflow.operators.messages import accepted, history_rows, rejected, validate_messages
+from quoteflow.operators.tables import entries_to_live, latest_stored, merge_live
 from quoteflow.sources.store import QuoteStore
 
 
-def ingest_batch(store: QuoteStore, batch: DataFrame, batch_id: int) -> None:
-    """Write one batch of messages to quarantine, history and live, then commit it.
+def ingest_batch(store: QuoteStore, messages: DataFrame, topic: str) -> None:
+    """Store the messages of ``topic`` that the store doesn't have yet, as one batch.
 
-    Every write replaces only what this batch id wrote before, so running a batch again after
-    a failure at any step gives the same tables.
+    Only seqs up to the highest one stored can be there already, or be late; without any, nothing
+    stored is looked at. Late messages go to history, and to the fields of the live table that no
+    later message has set.
     """
-    validated = validate_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.quarantine(rejected(validated), batch_id)
-        good = validated.where(F.col("reject_reason").isNull())
-        store.append_history(
-            history_rows(good).withColumnRenamed("ingest_ts", "written_at"), batch_id)
-        prior = store.read_live(before=batch_id)
-        merged = upsert_live(prior, good)
-        stamps = good.groupBy("symbol").agg(F.max("ingest_ts").alias("_ts"))
-        live = (entries_to_live(merged).join(stamps, "symbol", "left")
-                .join(prior.select("symbol", F.col("updated_at").alias("_old")), "symbol", "left")
-                .select("symbol", "fields", F.coalesce("_ts", "_old").alias("updated_at")))
-        store.write_live(live, batch_id)
-        max_seq = validated.agg(F.max("seq")).first()[0]
-        last = store.last_commit(before=batch_id)
-        if max_seq is None and last is not None:
-            max_seq = last[2]
-        store.commit(batch_id, batch_id, max_seq)
-    finally:
-        validated.unpersist()
+    done = store.progress()
+    batch_id, reached = done.batch_id + 1, done.seqs.get(topic)
+    low, high = messages.agg(F.min("seq"), F.max("seq")).first()
+    if high is None:
+        return
+    late = reached is not None and low <= reached
+    if late:
+        known = store.stored_seqs(topic, low, min(high, reached), batch_id)
+        messages = messages.join(known, "seq", "left_anti")
+        if messages.isEmpty():
+            return
+    validated = validate_messages(messages)
+    store.quarantine(rejected(validated), batch_id)
+    rows = history_rows(accepted(validated)).withColumnRenamed("ingest_ts", "written_at")
+    store.append_history(rows.withColumn("topic", F.lit(topic)), batch_id)
+    stored = new = store.read_batch(batch_id).select("symbol", "seq", "fields", "written_at")
+    if late:
+        overtaken = stored.where(F.col("seq") <= reached).select("symbol")
+        since = store.read_history().where((F.col("topic") == topic) & (F.col("seq") > low) & (F.col("batch_id") < batch_id))
+        new = new.unionByName(since.select(*new.columns).join(overtaken, "symbol", "left_semi"))
+    prior = store.read_live()
+    stamps = (stored.select("symbol", F.col("written_at").alias("updated_at"))
+              .unionByName(prior.select("symbol", "updated_at")).groupBy("symbol").agg(F.max("updated_at").alias("updated_at")))
+    live = entries_to_live(merge_live(prior, latest_stored(new))).join(stamps, "symbol", "left")
+    store.write_live(live, batch_id)
+    store.commit(batch_id, batch_id, {**done.seqs, topic: max(high, reached or high)})
 
 
 def topic_to_tables(spark: SparkSession, messages: DataFrame, store: QuoteStore,
                     topic: str = "live-quotes") -> DataFrame:
-    """Run the ingest job over the messages of ``topic`` that no earlier run has covered.
+    """Run the ingest job over the messages of ``topic`` that the store doesn't have yet.
 
-    Progress is the highest seq of the last committed run: a rerun finds nothing new and
-    changes nothing; a log split over two runs gives the same tables as one run.
-    Returns the live table afterwards as (symbol, field, value) rows.
+    A rerun finds nothing new and changes nothing; a log split over several runs, or shared with a
+    stream, gives the same tables as one run. Returns the live table afterwards as (symbol, field,
+    value) rows.
     """
     store.ensure_tables()
-    last = store.last_commit()
-    batch = messages.where(F.col("topic") == topic)
-    next_id = 0
-    if last is not None:
-        next_id = last[0] + 1
-        if last[2] is not None:
-            batch = batch.where(F.col("seq") > last[2])
-    if batch.limit(1).count() > 0:
-        ingest_batch(store, batch, next_id)
+    ingest_batch(store, messages.where(F.col("topic") == topic), topic)
     return live_table_entries(store)
 
 

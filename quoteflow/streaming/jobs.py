@@ -42,14 +42,15 @@ def stream_ingest(messages: DataFrame, store: QuoteStore, checkpoint: str, topic
                   trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
     """Stream one topic of the log into the stored tables until stopped.
 
-    Each micro-batch runs the batch ingest step under its own batch id: rejects quarantined,
-    history appended first, live rewritten as a new snapshot, then the batch committed.
+    Each micro-batch runs the batch ingest step: rejects quarantined, history appended first, live
+    rewritten as a new snapshot, then the batch committed. The store knows which messages it has, so
+    a replayed batch or a new checkpoint adds nothing twice and the stream itself keeps no state.
     """
     store.ensure_tables()
-    m = distinct_messages(messages.where(F.col("topic") == topic))
+    m = messages.where(F.col("topic") == topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(store, batch, batch_id)
+        ingest_batch(store, batch, topic)
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quoteflow import catalog
 from quoteflow.operators import board as bd
 from quoteflow.operators import messages as ms
+from quoteflow.plans import ingest as ig
 from quoteflow.plans import polling as pl
 from quoteflow.sources import responses as rs
 from quoteflow.sources.store import QuoteStore
+from quoteflow.streaming import jobs as sj
 from tests.conftest import data_dir
 
 
@@ -46,6 +48,39 @@ def test_history_batch_written_twice_adds_nothing(spark):
     assert store.read_history().count() == first == rows.count()
 
 
+def test_batch_runs_streams_and_topics_share_a_store(spark, tmp_path):
+    """A batch run, a stream over the same log, one with a new checkpoint, and a second topic."""
+    root = data_dir("odd")
+    log = spark.read.parquet(f"{root}/quote_messages.parquet")
+    store = QuoteStore(spark, str(tmp_path / "tables"))
+    catalog.seed_store(store, catalog._live(spark, root), catalog._history(spark, root))
+    middle = log.approxQuantile("seq", [0.5], 0.01)[0]
+    ig.topic_to_tables(spark, log.where((F.col("seq") < middle) & (F.col("seq") % 7 != 0)), store)
+    for checkpoint in ("one", "two"):
+        stream = rs.stream_files(spark, f"{root}/quote_messages.parquet", log.schema)
+        sj.stream_ingest(stream, store, str(tmp_path / checkpoint), available_now=True).awaitTermination()
+    want = sorted(r.seq for r in catalog.append_history(spark, root).select("seq").collect())
+    stored = store.read_history().where("seq IS NOT NULL")
+    assert sorted(r.seq for r in stored.select("seq").collect()) == want
+    assert store.read_history().where("seq IS NULL").count() == catalog._history(spark, root).count()
+    # Every seventh message came late, behind messages that had set the same fields.
+    assert _log(ig.live_table_entries(store)) == _log(catalog.upsert_live(spark, root))
+    last = store.progress()
+    assert _log(ig.topic_to_tables(spark, log, store)) == _log(catalog.upsert_live(spark, root)) and store.progress() == last
+    ig.topic_to_tables(spark, log, store, "eod-quotes")
+    closes = ms.accepted_messages(log, "eod-quotes").count()
+    assert store.read_history().where("topic = 'eod-quotes'").count() == closes > 0
+
+
+def test_pointer_behind_the_commit_log(spark, tmp_path):
+    store = QuoteStore(spark, str(tmp_path))
+    assert store.progress().batch_id == -1
+    store.commit(0, 0, {"a": 5})
+    store.commit(1, 1, {"a": 5, "b": 2})
+    spark.createDataFrame([(0, 0, "a", 5)], "batch_id long, live_version long, topic string, max_seq long").write.mode("overwrite").json(store.latest_path)
+    assert store.progress().batch_id == 1 and store.progress().seqs == {"a": 5, "b": 2}
+
+
 def _log(df) -> set:
     return {tuple(r) for r in df.collect()}
 
