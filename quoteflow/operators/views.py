@@ -13,8 +13,8 @@ from quoteflow.functions.fields import (CHANGE, CHANGE_PCT, CURRENCY, DAY_HIGH,
                                         PREV_CLOSE, PRICE, QUOTE_TIME, VOLUME)
 
 # Numbers as stored text: no surrounding blanks allowed; a bare trailing point ("2.") is fine.
-_STRICT_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_STRICT_INTEGER = r"^[+-]?\d+$"
+_STRICT_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_STRICT_INTEGER = r"^[+-]?\d+\z"
 
 # Column name of the all-string live mapping -> feed field.
 LIVE_RAW_MAPPING = {
@@ -55,14 +55,16 @@ def to_money(text: Column, rounding: str = "half_up") -> Column:
 
     Empty, blank-padded or non-numeric text gives null.
     """
-    exact = F.when(text.rlike(_STRICT_NUMBER), text.try_cast("decimal(38,18)"))
+    # One cast rounds from all digits of the text; a step between would round twice.
     if rounding == "half_up":
-        cut = F.round(exact, 2)
+        cut = text
     elif rounding == "truncate":
-        cut = F.when(exact >= 0, F.floor(exact, 2)).otherwise(F.ceil(exact, 2))
+        exact = text.try_cast("decimal(38,18)")
+        small = F.when(exact >= 0, F.floor(exact, 2)).otherwise(F.ceil(exact, 2)).cast("string")
+        cut = F.when(text.rlike("[eE]"), small).otherwise(F.regexp_extract(text, r"^[+-]?\d*\.?\d{0,2}", 0))
     else:
         raise ValueError("rounding must be 'half_up' or 'truncate'")
-    return cut.cast("decimal(38,2)")
+    return F.when(text.rlike(_STRICT_NUMBER), cut.try_cast("decimal(38,2)"))
 
 
 def to_whole(text: Column) -> Column:

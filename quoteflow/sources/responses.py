@@ -82,12 +82,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``results`` (the quote array), ``readable`` and ``n_results`` to each response.
 
     A body is readable when it is present, parses as JSON and holds an array at
-    quoteResponse.result; an empty array is readable. Quote values keep their body text.
+    quoteResponse.result; an empty array is readable. Quote values keep their body text. An entry that
+    isn't an object counts, and has a null quote.
     """
     # The reader takes single quotes, NaN and text after the document unless told otherwise.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     whole = F.when(F.col("body").rlike(r"\}\s*\z"), quote_numbers(F.col("body")))
-    results = F.from_json(whole, BODY_SCHEMA, strict).getField("quoteResponse").getField("result")
+    # An array that holds anything but objects and nulls fails as a whole; its entries are then read one by one.
+    entries = F.from_json(whole, "quoteResponse struct<result:array<string>>", strict).getField("quoteResponse").getField("result")
+    mixed = F.transform(entries, lambda entry: F.from_json(entry, "map<string,string>"))
+    results = F.coalesce(F.from_json(whole, BODY_SCHEMA, strict).getField("quoteResponse").getField("result"), mixed)
     return (responses
             .withColumn("results", results)
             .withColumn("readable", F.col("results").isNotNull())
