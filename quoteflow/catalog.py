@@ -20,13 +20,17 @@ from quoteflow.operators import board as bd
 from quoteflow.operators import feed as fd
 from quoteflow.operators import messages as ms
 from quoteflow.operators import monitoring as mo
+from quoteflow.operators import portfolio as pf
 from quoteflow.operators import tables as tb
 from quoteflow.operators import views as vw
 from quoteflow.plans import dashboard as db
 from quoteflow.plans import ingest as ig
 from quoteflow.plans import polling as pl
+from quoteflow.plans import whole_project as wp
+from quoteflow.plans.closes import load_closes
 from quoteflow.sources import message_log as ml
 from quoteflow.sources import responses as rs
+from quoteflow.sources.runs import RunTables
 from quoteflow.sources.store import QuoteStore, compact_table, ensure_given_tables
 from quoteflow.streaming import jobs as sj
 
@@ -217,7 +221,14 @@ def publish_log(spark, root, runs=3):
     for run in range(runs):
         part = responses.where(F.expr(f"(poll_id - {low or 0}) div {size}") == run)
         log = pl.run_polling_job(spark, part, table(spark, root, "watchlist"), out)
-    return log
+    return log.drop("polled_at")
+
+
+def polls_to_dashboard(spark, root):
+    out = scratch(spark, "polls_to_dashboard")
+    store = QuoteStore(spark, f"{out}/tables")
+    seed_store(store, _live(spark, root), _history(spark, root))
+    return wp.polls_to_dashboard(spark, _responses(spark, root), table(spark, root, "watchlist"), store, out)
 
 
 def write_messages(spark, root):
@@ -285,6 +296,10 @@ def eod_closes(spark, root):
     return mo.eod_closes(_accepted(spark, root, EOD_TOPIC))
 
 
+def daily_close_table(spark, root):
+    return load_closes(spark, _messages(spark, root), scratch(spark, "daily_close_table"), EOD_TOPIC)
+
+
 def double_publish_check(spark, root):
     return mo.double_publish_check(_messages(spark, root))
 
@@ -492,6 +507,14 @@ def top_movers_daily(spark, root):
     return an.top_movers_daily(_history_view(spark, root), 5)
 
 
+def symbol_risk(spark, root):
+    return pf.symbol_risk(_history_view(spark, root))
+
+
+def watchlist_performance(spark, root):
+    return pf.watchlist_performance(table(spark, root, "watchlist"), _history_view(spark, root))
+
+
 def dashboard_sheets(spark, root):
     return db.dashboard_sheets(_live_view(spark, root), _history_view(spark, root), "QVX", DAY_START,
                                DAY_END, ["QVX"], RANGE_START, RANGE_END)
@@ -529,6 +552,20 @@ def stream_tick_sql(spark, root):
     return spark.read.parquet(f"{work}/out").select("seq", "symbol", "closed", "market", "open")
 
 
+def preview_stream(spark, root):
+    work = scratch(spark, "preview_stream")
+    msgs = _stream(spark, root, "quote_messages", ml.MESSAGE_SCHEMA)
+    _run(sj.preview_stream(msgs, f"{work}/out", f"{work}/checkpoint", available_now=True))
+    return sj.read_previews(spark, f"{work}/out")
+
+
+def stream_price_alerts(spark, root):
+    work = scratch(spark, "stream_price_alerts")
+    msgs = _stream(spark, root, "quote_messages", ml.MESSAGE_SCHEMA)
+    _run(sj.stream_price_alerts(msgs, f"{work}/out", f"{work}/checkpoint", available_now=True))
+    return RunTables(spark, f"{work}/out").read("alerts", sj.ALERT_SCHEMA)
+
+
 def stream_market_gate(spark, root):
     work = scratch(spark, "stream_market_gate")
     resp = rs.read_responses(spark, f"{root}/poll_responses.parquet", streaming=True)

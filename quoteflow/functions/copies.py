@@ -10,27 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of repeated keys sent to every task as a broadcast set.
-BROADCAST_KEY_LIMIT = 2_000_000
 
-
-def drop_copies(df: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, where rows sharing a key are exact copies.
 
-    Runs one small job to find the repeated keys. If there are at most ``broadcast_limit``
-    of them, rows with a unique key pass through untouched (anti join against the broadcast
-    set) and only the repeated ones are de-duplicated; with more, the whole frame is
-    de-duplicated by a shuffle on the key.
+    Rows with a key of their own pass an anti join with the repeated keys, and only the others are
+    de-duplicated. Nothing runs until the result is used; adaptive execution then sends the repeated
+    keys to every task if their measured size allows.
     """
     repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    n = repeated.count()
-    if n == 0:
-        return df
-    if n > broadcast_limit:
-        return df.dropDuplicates([key])
-    keys = F.broadcast(repeated)
-    single = df.join(keys, key, "left_anti")
-    copies = df.join(keys, key, "left_semi").dropDuplicates([key])
+    single = df.join(repeated, key, "left_anti")
+    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
     return single.unionByName(copies)
 
 

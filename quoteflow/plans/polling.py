@@ -26,7 +26,7 @@ from quoteflow.sources.runs import RunTables, delete_folder
 
 MESSAGE_COLUMNS = ["poll_id", "pos", "topic", "copy_no", "msg_key", "msg_value"]
 LOG_SCHEMA = ("topic string, partition int, offset long, feed_id long, poll_id long, pos int, copy_no int, symbol string, "
-              "msg_key string, msg_value string")
+              "msg_key string, msg_value string, polled_at timestamp_ntz")
 POLL_SCHEMA = "feed_id long, poll_id long, market_state string"
 NEXT_SCHEMA = "topic string, partition int, next_offset long"
 # Offsets are counted over chunks of this many poll ids of a feed.

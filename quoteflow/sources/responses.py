@@ -56,7 +56,7 @@ def distinct_polls(responses: DataFrame) -> DataFrame:
     """
     if responses.isStreaming:
         return responses.dropDuplicates(["poll_id"])
-    return spread(drop_copies(responses, "poll_id"), "poll_id")
+    return drop_copies(spread(responses, "poll_id"), "poll_id")
 
 
 # A JSON string (kept whole, so digits inside it are never touched) or a bare JSON number.

@@ -1,4 +1,4 @@
-"""Streaming jobs: ingest, tick SQL per batch, market gate, latest quotes and the movers board.
+"""Streaming jobs: ingest, tick SQL and preview per batch, price alerts, market gate, latest quotes, movers board.
 
 Every job checkpoints its progress under a caller-given folder, so a stopped query resumes
 where it left off. Sinks that are rewritten per batch replace only what that batch id wrote,
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quoteflow.functions.fields import CLOSED
+from quoteflow.functions.fields import CHANGE_PCT, CLOSED, PRICE, QUOTE_TIME
+from quoteflow.functions.sequence import with_neighbor
 from quoteflow.operators.board import movers_board, ranked_quotes
 from quoteflow.operators.feed import poll_states_from_responses
-from quoteflow.operators.messages import accepted, decode_messages, distinct_messages, reject_reason
+from quoteflow.operators.messages import accepted, accepted_messages, decode_messages, distinct_messages, project_ticks, reject_reason
+from quoteflow.operators.views import to_money, to_quote_ts
 from quoteflow.plans.ingest import ingest_batch
 from quoteflow.sources.responses import distinct_polls, parse_responses
+from quoteflow.sources.runs import RunTables
 from quoteflow.sources.store import QuoteStore
 
 TICK_SQL = """
@@ -76,6 +79,82 @@ def stream_tick_sql(spark: SparkSession, messages: DataFrame, out: str, checkpoi
     return _trigger(w, trigger_seconds, available_now).start()
 
 
+PREVIEW_SCHEMA = "seq long, symbol string, closed string, open string, market string"
+
+
+def preview_stream(messages: DataFrame, out: str, checkpoint: str, n: int = 20, topic: str = "live-quotes",
+                   trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
+    """Keep the first ``n`` ticks of every arriving batch, by arrival number, under ``out``.
+
+    A top-n keeps ``n`` rows a task, however many messages a batch brings. Bad messages are left out.
+    """
+    m = messages.where(F.col("topic") == topic)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ticks = project_ticks(accepted_messages(batch, topic)).orderBy("seq").limit(n)
+        ticks.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+def read_previews(spark: SparkSession, out: str) -> DataFrame:
+    """The ticks shown of each batch: batch_id, then as in PREVIEW_SCHEMA."""
+    return spark.read.schema(f"{PREVIEW_SCHEMA}, batch_id long").parquet(out).select("batch_id", "seq", "symbol", "closed", "open", "market")
+
+
+ALERT_SCHEMA = ("seq long, symbol string, alert string, change_pct decimal(38,2), price decimal(38,2), quote_ts timestamp_ntz, "
+                "ingest_ts timestamp_ntz")
+MOOD_SCHEMA = "symbol string, seq long, mood string"
+# Messages of a symbol are compared in chunks of this many arrival numbers.
+ALERT_CHUNK = 1 << 18
+
+
+def price_alerts(messages: DataFrame, moods: DataFrame, limit: float = 5) -> tuple[DataFrame, DataFrame]:
+    """Alerts of one batch of decoded, accepted messages, and every symbol's mood after it.
+
+    A message is ``up`` or ``down`` when the day's change reaches ``limit`` percent, else calm; without
+    a change it is passed over. It raises an alert unless the symbol's message before it, in this batch
+    or from ``moods``, had the same mood. Messages up to a symbol's last one are copies and don't count.
+    """
+    field = lambda name: F.col("fields").getItem(name)
+    pct = F.col("change_pct")
+    typed = messages.select("seq", "symbol", to_money(field(CHANGE_PCT)).alias("change_pct"), to_money(field(PRICE)).alias("price"),
+                            to_quote_ts(field(QUOTE_TIME)).alias("quote_ts"), "ingest_ts")
+    last = moods.select("symbol", F.col("seq").alias("_last"), F.col("mood").alias("_mood"))
+    new = (typed.where(pct.isNotNull()).join(last, "symbol", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
+           .withColumn("mood", F.when(pct >= limit, "up").when(pct <= -limit, "down").otherwise("calm")))
+    beside = with_neighbor(new, ["symbol"], ["seq"], ["mood"], "_before", F.floor(F.col("seq") / ALERT_CHUNK))
+    before = F.coalesce(F.col("_before.mood"), F.col("_mood"), F.lit("calm"))
+    alerts = beside.where((F.col("mood") != "calm") & (F.col("mood") != before)).withColumnRenamed("mood", "alert")
+    after = (new.select("symbol", "seq", "mood").unionByName(moods).groupBy("symbol")
+             .agg(F.max("seq").alias("seq"), F.max_by("mood", "seq").alias("mood")))
+    return alerts.select("seq", "symbol", "alert", "change_pct", "price", "quote_ts", "ingest_ts"), after
+
+
+def stream_price_alerts(messages: DataFrame, out: str, checkpoint: str, limit: float = 5, topic: str = "live-quotes",
+                        trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
+    """Raise an alert whenever a symbol's change for the day newly passes ``limit`` percent up or down.
+
+    Messages arrive in seq order. Every batch appends its alerts under ``out`` with each symbol's mood,
+    one small row a symbol, from which the next batch goes on; a batch that comes again after it was
+    finished is passed over. ``out`` belongs to one ``checkpoint``.
+    """
+    tables = RunTables(messages.sparkSession, out)
+    m = messages.where(F.col("topic") == topic)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.last_run():
+            return
+        alerts, moods = price_alerts(accepted_messages(batch, topic), tables.read("moods", MOOD_SCHEMA, latest=True), limit)
+        tables.write(alerts, "alerts", batch_id)
+        tables.write(moods, "moods", batch_id)
+        tables.finish(batch_id)
+
+    w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
 GATE_OUTPUT = "feed_id long, poll_id long, market_state string, prev_state string, action string"
 GATE_STATE = "last_poll_id long, last_state string"
 

@@ -244,7 +244,7 @@ def test_drop_copies_both_ways(spark):
     df = spark.createDataFrame(rows, "k long, v string")
     want = sorted(set(rows))
     assert sorted(tuple(r) for r in drop_copies(df, "k").collect()) == want
-    assert sorted(tuple(r) for r in drop_copies(df, "k", broadcast_limit=1).collect()) == want
+    assert sorted(tuple(r) for r in drop_copies(df.repartition(7), "k").collect()) == want
     unique = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     assert drop_copies(unique, "k").count() == 2
 
