@@ -74,6 +74,15 @@ def first_value(names: Column, values: Column, name: str) -> Column:
     return F.when(pos > 0, F.get(values, (pos - 1).cast("int")))
 
 
+def last_value(names: Column, values: Column, name: str) -> Column:
+    """The value paired with the last occurrence of ``name`` in an accepted message's header, else null.
+
+    The same as the field map's entry, without building the map.
+    """
+    back = F.array_position(F.reverse(names), name)
+    return F.when(back > 0, F.get(values, (F.size(names) - back).cast("int")))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode each message into ``names``, ``values``, the field map and the symbol.
 

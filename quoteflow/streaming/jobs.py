@@ -19,11 +19,11 @@ from quoteflow.functions.fields import CHANGE_PCT, CLOSED, PRICE, QUOTE_TIME
 from quoteflow.functions.sequence import with_neighbor
 from quoteflow.operators.board import movers_board, ranked_quotes
 from quoteflow.operators.feed import poll_states_from_responses
-from quoteflow.operators.messages import accepted, accepted_messages, decode_messages, distinct_messages, project_ticks, reject_reason
+from quoteflow.operators.messages import accepted, accepted_messages, decode_messages, distinct_messages, last_value, project_ticks, reject_reason
 from quoteflow.operators.views import to_money, to_quote_ts
 from quoteflow.plans.ingest import ingest_batch
 from quoteflow.sources.responses import distinct_polls, parse_responses
-from quoteflow.sources.runs import RunTables
+from quoteflow.sources.runs import RunTables, delete_folder
 from quoteflow.sources.store import QuoteStore
 
 TICK_SQL = """
@@ -110,20 +110,30 @@ MOOD_SCHEMA = "symbol string, seq long, mood string"
 ALERT_CHUNK = 1 << 18
 
 
-def price_alerts(messages: DataFrame, moods: DataFrame, limit: float = 5) -> tuple[DataFrame, DataFrame]:
-    """Alerts of one batch of decoded, accepted messages, and every symbol's mood after it.
+READING_SCHEMA = ALERT_SCHEMA.replace("alert string", "mood string")
 
-    A message is ``up`` or ``down`` when the day's change reaches ``limit`` percent, else calm; without
-    a change it is passed over. It raises an alert unless the symbol's message before it, in this batch
-    or from ``moods``, had the same mood. Messages up to a symbol's last one are copies and don't count.
+
+def change_readings(messages: DataFrame, limit: float = 5) -> DataFrame:
+    """Typed change, price and times of accepted messages with a change for the day, and their mood.
+
+    A message is ``up`` or ``down`` when the change reaches ``limit`` percent, else ``calm``.
     """
-    field = lambda name: F.col("fields").getItem(name)
+    value = lambda name: last_value(F.col("names"), F.col("values"), name)
     pct = F.col("change_pct")
-    typed = messages.select("seq", "symbol", to_money(field(CHANGE_PCT)).alias("change_pct"), to_money(field(PRICE)).alias("price"),
-                            to_quote_ts(field(QUOTE_TIME)).alias("quote_ts"), "ingest_ts")
+    return (messages.select("seq", "symbol", to_money(value(CHANGE_PCT)).alias("change_pct"), to_money(value(PRICE)).alias("price"),
+                            to_quote_ts(value(QUOTE_TIME)).alias("quote_ts"), "ingest_ts").where(pct.isNotNull())
+            .select("seq", "symbol", F.when(pct >= limit, "up").when(pct <= -limit, "down").otherwise("calm").alias("mood"),
+                    "change_pct", "price", "quote_ts", "ingest_ts"))
+
+
+def price_alerts(readings: DataFrame, moods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alerts of one batch of ``change_readings``, and every symbol's mood after it.
+
+    An ``up`` or ``down`` message raises an alert unless the symbol's message before it, in this batch
+    or from ``moods``, had the same mood. Messages up to a symbol's last one are copies and don't count.
+    """
     last = moods.select("symbol", F.col("seq").alias("_last"), F.col("mood").alias("_mood"))
-    new = (typed.where(pct.isNotNull()).join(last, "symbol", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
-           .withColumn("mood", F.when(pct >= limit, "up").when(pct <= -limit, "down").otherwise("calm")))
+    new = readings.join(last, "symbol", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
     beside = with_neighbor(new, ["symbol"], ["seq"], ["mood"], "_before", F.floor(F.col("seq") / ALERT_CHUNK))
     before = F.coalesce(F.col("_before.mood"), F.col("_mood"), F.lit("calm"))
     alerts = beside.where((F.col("mood") != "calm") & (F.col("mood") != before)).withColumnRenamed("mood", "alert")
@@ -146,10 +156,15 @@ def stream_price_alerts(messages: DataFrame, out: str, checkpoint: str, limit: f
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tables.last_run():
             return
-        alerts, moods = price_alerts(accepted_messages(batch, topic), tables.read("moods", MOOD_SCHEMA, latest=True), limit)
+        # Messages are decoded once; what follows reads a few narrow columns.
+        held = f"{out}/readings/run={batch_id}"
+        change_readings(accepted_messages(batch, topic), limit).write.mode("overwrite").parquet(held)
+        readings = batch.sparkSession.read.schema(READING_SCHEMA).parquet(held)
+        alerts, moods = price_alerts(readings, tables.read("moods", MOOD_SCHEMA, latest=True))
         tables.write(alerts, "alerts", batch_id)
         tables.write(moods, "moods", batch_id)
         tables.finish(batch_id)
+        delete_folder(batch.sparkSession, held)
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
