@@ -11,6 +11,7 @@ the article, or the most text, is kept whatever it is called.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +33,11 @@ _OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|c
                     r"subscri\w+|signup|login|sidebar|side|complementary|menu|nav\w*|breadcrumbs?|toolbar|masthead|footer|contentinfo|comments?|"
                     r"disqus|repl(?:y|ies)|respond|discussion|related|recommend\w*|shar(?:e|ing)|social|widget|search|pag(?:er|ination)|skip)"
                     r"(?:$|[\s_-])", re.I)
+#: Such names inside an article: on their own, or with a word for a part of a page, so that "side-effects" names a section.
+_PART = re.compile(r"(?:^|\s)(?:[a-z]+[_-]+)?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|"
+                   r"subscri\w+|signup|login|sidebar|menu|nav|breadcrumbs?|toolbar|comments?|disqus|replies|respond|related|recommend\w*|shar(?:e|ing)|"
+                   r"social|widget|search|pag(?:er|ination))(?:[_-]+(?:\d+|slot|unit|bar|box|list|section|area|block|panel|wrap(?:per)?|container|widget|"
+                   r"links?|buttons?|form|thread|posts?|articles?|stories|items?|icons?|media))*(?:$|\s)", re.I)
 _ARTICLE = frozenset(("article", "main"))
 #: Elements that a start tag of the same group ends when it was left open, up to the nearest container.
 _ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -41,6 +47,7 @@ _HOLDS = frozenset("html body article main section div table ul ol dl blockquote
 _LINKED, _FEW_LINKS = 0.8, 0.5
 #: What text in a doubtful element counts for on a page that has an article elsewhere.
 _DOUBTFUL = 0.2
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 _SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f][\"')\]\u201d\u2019\u00bb]*$")
 
 
@@ -52,6 +59,8 @@ class _Tree(HTMLParser):
         # By element: its parent, its tag, whether it never has text, whether it seems to be no article, whether it lies in one.
         self.parents, self.tags, self.out, self.doubtful, self.within = [-1], ["html"], [False], [False], [False]
         self.stack = [0]
+        # Places in the stack of elements that aren't inline, and how many elements of each tag are open.
+        self.outer, self.open = [0], Counter(("html",))
         self.blocks: list[tuple[int, str, float, int]] = []  # container, text, share of links, innermost element
         self.parts: list[str] = []
         self.linked = 0
@@ -61,7 +70,7 @@ class _Tree(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text and not self.out[self.stack[-1]]:
-                holder = next(n for n in reversed(self.stack) if self.tags[n] not in _INLINE)
+                holder = self.stack[self.outer[-1]]
                 self.blocks.append((holder, text, min(1.0, self.linked / len(text)), self.stack[-1]))
             self.parts, self.linked = [], 0
 
@@ -69,7 +78,10 @@ class _Tree(HTMLParser):
         self._block()
         for node in self.stack[position:]:
             self.links -= self.tags[node] == "a"
+            self.open[self.tags[node]] -= 1
         del self.stack[position:]
+        while self.outer[-1] >= position:
+            self.outer.pop()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -79,7 +91,7 @@ class _Tree(HTMLParser):
         if tag not in _INLINE:
             self._block()
             ends = _ENDS.get(tag, _ENDS["p"])
-            for position in range(len(self.stack) - 1, 0, -1):
+            for position in self.outer[:0:-1] if any(self.open[t] for t in ends) else ():
                 open_tag = self.tags[self.stack[position]]
                 if open_tag in ends:
                     self._close(position)
@@ -92,7 +104,7 @@ class _Tree(HTMLParser):
             inside = self.within[self.stack[-1]]
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             out = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-            doubtful = (tag == "form" or tag in _ASIDE or bool(named and _OTHER.search(named))
+            doubtful = (tag == "form" or tag in _ASIDE or bool(named and (_PART if inside else _OTHER).search(named))
                         or not inside and (tag == "header" or bool(re.search(r"(?:^|\s)(?:site-?)?header(?:$|\s)", named))))
         if doubtful or out and not self.out[self.stack[-1]]:
             self._block()
@@ -101,15 +113,21 @@ class _Tree(HTMLParser):
         self.tags.append(tag)
         self.out.append(out)
         self.doubtful.append(doubtful)
+        if tag not in _INLINE:
+            self.outer.append(len(self.stack))
         self.stack.append(len(self.tags) - 1)
+        self.open[tag] += 1
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         for position in range(len(self.stack) - 1, 0, -1):
             node = self.stack[position]
             if self.tags[node] == tag:
                 if tag in _INLINE and not self.out[node] and not self.doubtful[node]:
                     self.links -= tag == "a"
+                    self.open[tag] -= 1
                     del self.stack[position]
                 else:
                     self._close(position)
@@ -173,6 +191,9 @@ def main_text(html: str | None) -> str:
         return ""
     tree = _Tree()
     tree.feed(html)
+    if _CUT_OFF.match(tree.rawdata):
+        # A comment or tag that never ends takes the rest of the page, as in a browser.
+        tree.rawdata = ""
     tree.close()
     tree._block()
     tags, parents, weights = tree.tags, tree.parents, _weights(tree)

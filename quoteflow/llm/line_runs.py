@@ -86,6 +86,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     lines = work.keep(_lines(docs, id_column, text).distinct(), "lines")
     often = lines.groupBy("line").count().where("count > 1").select("line")
     places = work.keep(lines.join(often, "line"), "places")
+    work.drop("lines")
     ranks = _ranked(places, min_words, work)
 
     runs = _shortest_runs(places, min_words).withColumn("level", F.floor(F.log2("m")).cast("int"))
@@ -97,7 +98,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     first = named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = (named.join(first.drop("copies"), interval).where(place != F.col("first"))
              .select("doc", F.explode(F.expr("sequence(n, n + m - 1)")).alias("n")).distinct())
-    return later.join(places.select("doc", "n", "at"), ["doc", "n"]).groupBy("doc").agg(F.collect_set("at").alias("gone"))
+    gone = work.keep(later.join(places.select("doc", "n", "at"), ["doc", "n"]).groupBy("doc").agg(F.collect_set("at").alias("gone")), "gone")
+    work.drop(*(set(work.tables) - {"gone"}))
+    return gone
 
 
 def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:

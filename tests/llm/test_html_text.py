@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import time
+
 import pytest
 
 from quoteflow.llm.html_text import extract_text, main_text
@@ -42,6 +44,30 @@ def test_names_of_wrappers_cost_no_article(around, article):
     assert main_text(PAGE % (around % (article % BODY))) == TEXT
 
 
+@pytest.mark.parametrize("name", ["side-effects", "search-method", "menu-planning", "share-prices", "content-notice-period"])
+def test_sections_of_the_article_are_kept_whatever_their_name(name):
+    for place in ("class", "id"):
+        assert main_text(PAGE % f"<article>{BODY}<div {place}='{name}'><p>Section text.</p></div></article>") == TEXT + "\n\nSection text."
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "share-buttons", "ad-slot", "post-comments", "related-articles", "newsletter-form"])
+def test_parts_of_the_page_inside_the_article_go(name):
+    assert main_text(PAGE % f"<article>{BODY}<div class='x {name}'><p>Other text.</p></div></article>") == TEXT
+
+
+def test_open_comments_and_tags():
+    assert main_text("<article><p>Text.</p><!-- note <b>bold</b> <p>more") == "Text."
+    assert main_text("<article><p>Text.</p><div class='x") == "Text."
+    start = time.process_time()
+    for tag in ("b", "center", "x-y"):
+        assert main_text("<article><p>Text.</p>" + f"<{tag}>a</i>" * 8000).count("a") == 8000
+    assert time.process_time() - start < 6
+
+
+def test_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_long_comments_do_not_replace_the_article():
     comments = "<div id='comments'>" + "<p>A reader, who writes.</p>" * 9 + "</div>"
     assert main_text(f"<body><article>{BODY}</article>{comments}</body>") == TEXT
