@@ -37,3 +37,19 @@ def test_decisions_of_each_stage_take_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(single)
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
+
+
+def test_own_columns_repeated_rows_and_empty_tables(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, text(rng, 60) if i % 2 else text(rng, 60).upper() + "!!", 0.5 + i, i, None) for i in range(120)]
+    rows.append(rows[1])
+    schema = "doc_id long, text string, Score double, removed_lines long, n_chars long"
+    spark.createDataFrame([(i, i % 2, 0) for i in range(120)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for made in (rows, []):
+        docs = spark.createDataFrame(made, schema)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, str(tmp_path)).cache()
+            assert docs.columns == ["doc_id", "text", "Score", "removed_lines", "n_chars"]
+        kept = docs.collect()
+        assert bool(kept) == bool(made) and all((r.Score, r.removed_lines) == (0.5 + r.doc_id, r.doc_id) for r in kept)
+        assert corpus_pipeline.packed_sequences(spark, docs, "").count() == len(kept)
