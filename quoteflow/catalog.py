@@ -391,8 +391,10 @@ def compact_history(spark, root):
 
 
 def rebuild_live_from_history(spark, root):
-    rebuilt = tb.rebuild_live_from_history(_history(spark, root))
-    store = QuoteStore(spark, scratch(spark, "rebuild_live"))
+    work = scratch(spark, "rebuild_live")
+    tb.rebuild_live_from_history(_history(spark, root)).write.parquet(f"{work}/entries")
+    rebuilt = spark.read.parquet(f"{work}/entries")
+    store = QuoteStore(spark, f"{work}/tables")
     store.ensure_tables()
     store.write_live(tb.entries_to_live(rebuilt, "written_at"), 0)
     store.commit(0, 0)

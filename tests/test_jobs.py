@@ -13,7 +13,7 @@ from quoteflow.operators import messages as ms
 from quoteflow.plans import ingest as ig
 from quoteflow.plans import polling as pl
 from quoteflow.sources import responses as rs
-from quoteflow.sources.store import QuoteStore
+from quoteflow.sources.store import QuoteStore, compact_table
 from quoteflow.streaming import jobs as sj
 from tests.conftest import data_dir
 
@@ -72,6 +72,17 @@ def test_batch_runs_streams_and_topics_share_a_store(spark, tmp_path):
     assert store.read_history().where("topic = 'eod-quotes'").count() == closes > 0
 
 
+def test_small_files_become_few(spark, tmp_path):
+    history = catalog._history(spark, data_dir("odd"))
+    history.repartition(64).write.parquet(str(tmp_path / "many"))
+    many = spark.read.schema(history.schema).parquet(str(tmp_path / "many"))
+    few = compact_table(spark, many, str(tmp_path / "few"))
+    again = compact_table(spark, few, str(tmp_path / "again"))
+    assert len(many.inputFiles()) == 64 and len(few.inputFiles()) == len(again.inputFiles()) == 1
+    rows = lambda df: sorted((r.record_id, r.symbol, sorted(r.fields.items()), r.written_at) for r in df.collect())
+    assert rows(few) == rows(again) == rows(history)
+
+
 def test_pointer_behind_the_commit_log(spark, tmp_path):
     store = QuoteStore(spark, str(tmp_path))
     assert store.progress().batch_id == -1
