@@ -7,6 +7,8 @@ a hot symbol has, its series is only as long as the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,49 @@ def watchlist_performance(watchlist: DataFrame, view: DataFrame) -> DataFrame:
     return days.withColumn("level", 100 * F.product(F.col("avg_return") + 1).over(so_far))
 
 
+def watchlist_summary(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per feed: its symbols, those with a percent change, gainers, losers, mean, best and worst.
+
+    ``changes`` has one row per symbol (symbol, change_pct). The mean is rounded half away from zero; of
+    several best or worst symbols the first in binary order counts.
+    """
+    pct, symbol = F.col("change_pct"), F.col("symbol")
+    # In whole hundredths, so that the mean is rounded once only.
+    total, n = (F.sum(pct) * 100).cast("decimal(38,0)"), F.count(pct)
+    mean = F.signum(total).cast("int") * F.floor((F.abs(total) * 2 + n) / (n * 2))
+    quoted = lambda order: F.min(F.when(pct.isNotNull(), F.struct(order.alias("by"), symbol.alias("symbol"))))["symbol"]
+    return clean_watchlist(watchlist).join(changes, "symbol", "left").groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("n_symbols"), n.alias("n_quoted"), F.count(F.when(pct > 0, 1)).alias("gainers"),
+        F.count(F.when(pct < 0, 1)).alias("losers"), F.when(n > 0, mean / 100).cast("decimal(38,2)").alias("avg_change_pct"),
+        quoted(-pct).alias("best"), quoted(pct).alias("worst"))
+
+
+CROSSOVERS = tuple((short, long) for short in (2, 3, 5) for long in (5, 8, 10) if short < long)
+
+
+def crossover_backtest(view: DataFrame, pairs: Sequence[tuple[int, int]] = CROSSOVERS) -> DataFrame:
+    """Growth from holding a symbol only while its short average close is above the long one.
+
+    Every pair of lengths is tried from the long average's first day on, against holding the symbol all
+    the time. Averages are compared exactly, in hundredths. Symbols without a step have no row.
+    """
+    series = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = (daily_closes(view).withColumn("_cents", F.round(F.col("close") * 100).cast("long"))
+              .withColumn("_day", F.row_number().over(series)).withColumn("_next", F.lead("close").over(series)))
+    sums = {n: F.sum("_cents").over(series.rowsBetween(1 - n, 0)) for n in sorted({n for pair in pairs for n in pair})}
+    days = closes.withColumns({f"_sum{n}": total for n, total in sums.items()})
+    # A day's answer for every pair: whether the short average is above the long one.
+    above = lambda short, long: F.col(f"_sum{short}") * long > F.col(f"_sum{long}") * short
+    tried = days.select("symbol", "trade_date", "_day", "close", "_next", F.inline(F.array(*[
+        F.struct(F.lit(short).alias("short_n"), F.lit(long).alias("long_n"), above(short, long).alias("_held")) for short, long in pairs])))
+    steps = tried.where((F.col("_day") >= F.col("long_n")) & F.col("_next").isNotNull())
+    before = F.lag("_held", 1, False).over(Window.partitionBy("symbol", "short_n", "long_n").orderBy("trade_date"))
+    return steps.withColumn("_before", before).groupBy("symbol", "short_n", "long_n").agg(
+        F.product(F.when(F.col("_held"), F.col("_next") / F.col("close")).otherwise(1.0)).alias("rule_growth"),
+        (F.max_by("_next", "_day") / F.min_by("close", "_day")).alias("hold_growth"),
+        F.count(F.when(F.col("_held") & ~F.col("_before"), 1)).alias("n_buys"))
+
+
 # Reference SQL (DuckDB dialect) of the same figures, used by the tests.
 _RETURNS_SQL = f"""closes AS (
   SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', quote_ts)) AS DATE) AS trade_date,

@@ -1,4 +1,5 @@
-"""Streaming jobs: ingest, tick SQL and preview per batch, price alerts, market gate, latest quotes, movers board.
+"""Streaming jobs: ingest, tick SQL and preview per batch, price alerts, market gate, latest quotes,
+watchlist summaries, movers board.
 
 Every job checkpoints its progress under a caller-given folder, so a stopped query resumes
 where it left off. Sinks that are rewritten per batch replace only what that batch id wrote,
@@ -7,19 +8,17 @@ which makes a replayed batch harmless.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quoteflow.functions.fields import CHANGE_PCT, CLOSED, PRICE, QUOTE_TIME
+from quoteflow.functions.fields import CHANGE_PCT, PRICE, QUOTE_TIME
 from quoteflow.functions.sequence import with_neighbor
 from quoteflow.operators.board import movers_board, ranked_quotes
-from quoteflow.operators.feed import poll_states_from_responses
+from quoteflow.operators.feed import detect_market_close, poll_states_from_responses
 from quoteflow.operators.messages import accepted, accepted_messages, decode_messages, distinct_messages, last_value, project_ticks, reject_reason
+from quoteflow.operators.portfolio import watchlist_summary
+from quoteflow.operators.tables import latest_quotes
 from quoteflow.operators.views import to_money, to_quote_ts
 from quoteflow.plans.ingest import ingest_batch
 from quoteflow.sources.responses import distinct_polls, parse_responses
@@ -162,7 +161,7 @@ def stream_price_alerts(messages: DataFrame, out: str, checkpoint: str, limit: f
         readings = batch.sparkSession.read.schema(READING_SCHEMA).parquet(held)
         alerts, moods = price_alerts(readings, tables.read("moods", MOOD_SCHEMA, latest=True))
         tables.write(alerts, "alerts", batch_id)
-        tables.write(moods, "moods", batch_id)
+        tables.write_state(moods, "moods", batch_id)
         tables.finish(batch_id)
         delete_folder(batch.sparkSession, held)
 
@@ -170,79 +169,115 @@ def stream_price_alerts(messages: DataFrame, out: str, checkpoint: str, limit: f
     return _trigger(w, trigger_seconds, available_now).start()
 
 
-GATE_OUTPUT = "feed_id long, poll_id long, market_state string, prev_state string, action string"
-GATE_STATE = "last_poll_id long, last_state string"
-
-
-def _gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Gate one feed's polls of this batch in poll order, starting from the stored state."""
-    frame = pd.concat(list(chunks), ignore_index=True)
-    last_poll, last_state = (state.get if state.exists else (None, ""))
-    polls = frame.drop_duplicates("poll_id").sort_values("poll_id")
-    if last_poll is not None:
-        polls = polls[polls["poll_id"] > last_poll]
-    rows = []
-    prev = last_state
-    for poll_id, market_state in zip(polls["poll_id"], polls["market_state"]):
-        action = "open" if market_state != CLOSED else ("edge" if prev != CLOSED else "drop")
-        rows.append((key[0], int(poll_id), market_state, prev, action))
-        prev = market_state
-        last_poll = int(poll_id)
-    if rows:
-        state.update((last_poll, prev))
-    yield pd.DataFrame(rows, columns=["feed_id", "poll_id", "market_state", "prev_state", "action"])
-
-
-def market_gate(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per-feed market gate over a stream of poll responses, state carried across batches.
-
-    Each response is first reduced to its poll state with array expressions, so the state
-    function sees one small row per poll. The state per feed is its last gated poll id and
-    market state; copies of an already gated poll are skipped. Each feed's polls must arrive
-    in poll order across batches; bound the batch size with ``maxFilesPerTrigger``.
-    """
-    rows = poll_states_from_responses(parse_responses(responses), watchlist).select(
-        "feed_id", "poll_id", "market_state")
-    return rows.groupBy("feed_id").applyInPandasWithState(
-        _gate, GATE_OUTPUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
+GATE_SCHEMA = "feed_id long, poll_id long, market_state string, prev_state string, action string"
+GATE_STATE = "feed_id long, poll_id long, market_state string"
 
 
 def stream_market_gate(responses: DataFrame, watchlist: DataFrame, out: str, checkpoint: str,
                        trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
-    w = (market_gate(responses, watchlist).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Gate polls by market state as they arrive, each feed going on from its last state.
+
+    Every batch runs ``detect_market_close`` over its own polls and keeps one row a feed for the next
+    batch. Copies of a gated poll are skipped. Each feed's polls must arrive in poll order across
+    batches; bound the batch size with ``maxFilesPerTrigger``. ``out`` belongs to one ``checkpoint``.
+    """
+    tables = RunTables(responses.sparkSession, out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.last_run():
+            return
+        last = tables.read("last", GATE_STATE, latest=True)
+        polls = poll_states_from_responses(parse_responses(batch), watchlist).dropDuplicates(["feed_id", "poll_id"])
+        new = (polls.join(last.select("feed_id", F.col("poll_id").alias("_last")), "feed_id", "left")
+               .where(F.col("_last").isNull() | (F.col("poll_id") > F.col("_last"))).drop("_last"))
+        tables.write(detect_market_close(new, last), "actions", batch_id)
+        gated = tables.written("actions", GATE_SCHEMA, batch_id)
+        after = (gated.select(*last.columns).unionByName(last).groupBy("feed_id")
+                 .agg(F.max("poll_id").alias("poll_id"), F.max_by("market_state", "poll_id").alias("market_state")))
+        tables.write_state(after, "last", batch_id)
+        tables.finish(batch_id)
+
+    w = responses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
 
 
-def latest_quote_changes(messages: DataFrame, topic: str = "live-quotes") -> DataFrame:
-    """Streaming per-field latest values; in update mode each batch emits the changed rows."""
-    m = messages.where(F.col("topic") == topic)
-    good = accepted(decode_messages(m).withColumn("reject_reason", reject_reason()))
-    entries = good.select("symbol", "seq", F.explode("fields").alias("field", "value")) \
-        .where(F.col("field") != "symbol")
-    return (entries.groupBy("symbol", "field")
-            .agg(F.max_by(F.struct("value", "seq"), F.col("seq")).alias("_v"))
-            .select("symbol", "field", F.col("_v.value").alias("value"), F.col("_v.seq").alias("seq")))
+def gated_polls(spark: SparkSession, out: str) -> DataFrame:
+    """The polls that ``stream_market_gate`` has gated so far, with their actions."""
+    return RunTables(spark, out).read("actions", GATE_SCHEMA)
+
+
+ENTRY_SCHEMA = "symbol string, field string, value string, seq long"
 
 
 def stream_latest_quotes(messages: DataFrame, out: str, checkpoint: str, topic: str = "live-quotes",
                          trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
-    """Keep every symbol's fields current; changed rows are appended per batch under ``out``."""
+    """Keep every symbol's fields current; each batch gives out the fields it changed.
+
+    A batch is first reduced to the newest message per symbol and header, and only those are decoded.
+    ``out`` holds the changes of every batch and the current values, from which the next batch goes
+    on; it belongs to one ``checkpoint``.
+    """
+    tables = RunTables(messages.sparkSession, out)
+    m = messages.where(F.col("topic") == topic)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
+        if batch_id <= tables.last_run():
+            return
+        current = tables.read("current", ENTRY_SCHEMA, latest=True)
+        known = current.select("symbol", "field", F.col("seq").alias("_seq"))
+        newer = (latest_quotes(accepted_messages(batch, topic, dedupe=False)).join(known, ["symbol", "field"], "left")
+                 .where(F.col("_seq").isNull() | (F.col("seq") > F.col("_seq"))).drop("_seq"))
+        tables.write(newer, "changes", batch_id)
+        changes = tables.written("changes", ENTRY_SCHEMA, batch_id)
+        tables.write_state(changes.unionByName(current.join(changes, ["symbol", "field"], "left_anti")), "current", batch_id)
+        tables.finish(batch_id)
 
-    w = (latest_quote_changes(messages, topic).writeStream.outputMode("update")
-         .foreachBatch(write).option("checkpointLocation", checkpoint))
+    w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
 
 
 def current_quotes(spark: SparkSession, out: str) -> DataFrame:
-    """The current state from the change rows written by ``stream_latest_quotes``."""
-    changes = spark.read.parquet(out)
-    return (changes.groupBy("symbol", "field")
-            .agg(F.max_by(F.struct("value", "seq"), F.col("seq")).alias("_v"))
-            .select("symbol", "field", F.col("_v.value").alias("value"), F.col("_v.seq").alias("seq")))
+    """The current value of every field of every symbol, as ``stream_latest_quotes`` keeps it."""
+    return RunTables(spark, out).read("current", ENTRY_SCHEMA, latest=True)
+
+
+CHANGE_SCHEMA = "symbol string, change_pct decimal(38,2), seq long"
+SUMMARY_SCHEMA = ("feed_id long, n_symbols long, n_quoted long, gainers long, losers long, avg_change_pct decimal(38,2), "
+                  "best string, worst string")
+
+
+def stream_watchlist_summary(messages: DataFrame, watchlist: DataFrame, out: str, checkpoint: str, topic: str = "live-quotes",
+                             trigger_seconds: float = 1.0, available_now: bool = False) -> StreamingQuery:
+    """Keep a summary of every watchlist current; each batch gives out the summaries it changed.
+
+    Only the newest percent change of each symbol is carried from batch to batch, whatever the number
+    of messages. ``out`` belongs to one ``checkpoint``.
+    """
+    tables = RunTables(messages.sparkSession, out)
+    m = messages.where(F.col("topic") == topic)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.last_run():
+            return
+        pct = last_value(F.col("names"), F.col("values"), CHANGE_PCT)
+        new = (accepted_messages(batch, topic, dedupe=False).select("symbol", pct.alias("_text"), "seq").where("_text IS NOT NULL")
+               .groupBy("symbol").agg(F.max_by("_text", "seq").alias("_text"), F.max("seq").alias("seq"))
+               .select("symbol", to_money(F.col("_text")).alias("change_pct"), "seq"))
+        both = new.unionByName(tables.read("changes", CHANGE_SCHEMA, latest=True))
+        newest = both.groupBy("symbol").agg(F.max_by("change_pct", "seq").alias("change_pct"), F.max("seq").alias("seq"))
+        changes = tables.write_state(newest, "changes", batch_id)
+        before = tables.read("summaries", SUMMARY_SCHEMA, latest=True)
+        now = tables.write_state(watchlist_summary(watchlist, changes), "summaries", batch_id)
+        tables.write(now.exceptAll(before), "changed_summaries", batch_id)
+        tables.finish(batch_id)
+
+    w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+def current_summaries(spark: SparkSession, out: str) -> DataFrame:
+    """One row per feed, as ``stream_watchlist_summary`` keeps it."""
+    return RunTables(spark, out).read("summaries", SUMMARY_SCHEMA, latest=True)
 
 
 def stream_movers_board(responses: DataFrame, watchlist: DataFrame, out: str, checkpoint: str,

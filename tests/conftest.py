@@ -22,7 +22,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # Python workers must import the package too (the market gate runs pandas code there).
+    # Python workers must import the package too (text operators run there).
     os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH")] if p)
     if ROOT not in sys.path:
         sys.path.insert(0, ROOT)

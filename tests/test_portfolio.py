@@ -80,6 +80,40 @@ def test_watchlist_performance_equals_a_plain_loop(spark):
         assert row == pytest.approx(want[day])
 
 
+def test_crossover_backtest_equals_a_plain_loop(spark):
+    rows = _history(random.Random(8))
+    series, _ = _returns(rows)
+    df = spark.createDataFrame(rows * 2, "symbol string, quote_ts timestamp_ntz, price string").selectExpr("symbol", "quote_ts", "CAST(price AS decimal(38,2)) AS price")
+    got = {(r.symbol, r.short_n, r.long_n): (r.rule_growth, r.hold_growth, r.n_buys) for r in pf.crossover_backtest(df).collect()}
+    want = {}
+    for symbol, days in series.items():
+        closes = [round(close * 100) for _, close in days]
+        for short, long in pf.CROSSOVERS:
+            growth, buys, held = 1.0, 0, False
+            for i in range(long - 1, len(closes) - 1):
+                now = sum(closes[i - short + 1:i + 1]) * long > sum(closes[i - long + 1:i + 1]) * short
+                growth *= closes[i + 1] / closes[i] if now else 1
+                buys += now and not held
+                held = now
+            if len(closes) > long:
+                want[symbol, short, long] = growth, closes[-1] / closes[long - 1], buys
+    assert set(got) == set(want) and want
+    for key, row in got.items():
+        assert row == pytest.approx(want[key])
+
+
+def test_watchlist_summary_of_ties_and_gaps(spark):
+    lists = [(1, 0, " ab"), (1, 1, "AB"), (1, 2, "CD"), (1, 3, "EF"), (1, 4, "GH"), (2, 0, "none")]
+    changes = spark.sql("SELECT * FROM VALUES ('AB', 1.00BD), ('CD', 1.00BD), ('EF', -2.01BD), ('GH', NULL) AS t(symbol, change_pct)")
+    changes = changes.withColumn("change_pct", changes.change_pct.cast("decimal(38,2)"))
+    got = {r.feed_id: tuple(r)[1:] for r in pf.watchlist_summary(spark.createDataFrame(lists, "feed_id long, position int, symbol string"), changes).collect()}
+    # The mean is -0.00333.
+    assert got == {1: (4, 3, 2, 1, 0, "AB", "EF"), 2: (1, 0, 0, 0, None, None, None)}
+    halves = changes.where("symbol != 'CD'").selectExpr("symbol", "CAST(IF(symbol = 'AB', -0.02, -0.03) AS decimal(38,2)) AS change_pct").where("symbol != 'GH'")
+    row = pf.watchlist_summary(spark.createDataFrame(lists, "feed_id long, position int, symbol string"), halves).where("feed_id = 1").first()
+    assert str(row.avg_change_pct) == "-0.03"
+
+
 @pytest.mark.parametrize("name", ["symbol_risk", "watchlist_performance"])
 def test_sql_agrees(spark, name):
     root = data_dir("sf0.01")

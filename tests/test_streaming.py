@@ -8,6 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quoteflow import catalog
+from quoteflow.operators.portfolio import watchlist_summary
+from quoteflow.operators.views import to_money
+from quoteflow.sources.message_log import MESSAGE_SCHEMA
 from quoteflow.sources.responses import RESPONSE_SCHEMA, stream_files
 from quoteflow.sources.store import QuoteStore
 from quoteflow.streaming import jobs
@@ -57,6 +60,23 @@ def test_stream_latest_quotes_equals_batch_across_restart(spark):
     assert got == want
 
 
+def test_watchlist_summary_equals_batch_across_restart(spark):
+    root = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="stream-summary-", dir="/tmp")
+    src, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+    # The newest messages land first; what they say stays.
+    frames = _split(spark, f"{root}/quote_messages.parquet", "seq", 6)[::-1]
+    watchlist = spark.read.parquet(f"{root}/watchlist.parquet")
+    for start, stop in ((0, 2), (2, 6)):
+        _land(frames, src, start, stop)
+        jobs.stream_watchlist_summary(_stream_dir(spark, src, MESSAGE_SCHEMA), watchlist, out, ckpt, available_now=True).awaitTermination()
+    latest = catalog.latest_quotes(spark, root).where("field = 'regularMarketChangePercent'")
+    want = watchlist_summary(watchlist, latest.select("symbol", to_money(F.col("value")).alias("change_pct")))
+    got = {tuple(r) for r in jobs.current_summaries(spark, out).collect()}
+    assert got == {tuple(r) for r in want.collect()} and got
+    assert len(os.listdir(f"{out}/summaries")) < len(os.listdir(f"{out}/finished")) == 6
+
+
 def test_stream_ingest_equals_batch_tables(spark):
     root = data_dir("odd")
     work = tempfile.mkdtemp(prefix="stream-ingest-", dir="/tmp")
@@ -89,7 +109,7 @@ def test_stream_market_gate_equals_batch(spark):
     _land(frames, src, 2, 4)
     jobs.stream_market_gate(_stream_dir(spark, src, RESPONSE_SCHEMA), wl, out, ckpt, available_now=True) \
         .awaitTermination()
-    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    got = {tuple(r) for r in jobs.gated_polls(spark, out).collect()}
     want = {tuple(r) for r in catalog.detect_market_close(spark, root).collect()}
     assert got == want
 
