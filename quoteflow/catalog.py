@@ -20,12 +20,14 @@ from quoteflow.operators import board as bd
 from quoteflow.operators import feed as fd
 from quoteflow.operators import messages as ms
 from quoteflow.operators import monitoring as mo
+from quoteflow.operators import past as ps
 from quoteflow.operators import portfolio as pf
 from quoteflow.operators import tables as tb
 from quoteflow.operators import views as vw
 from quoteflow.plans import dashboard as db
 from quoteflow.plans import ingest as ig
 from quoteflow.plans import polling as pl
+from quoteflow.plans import repair as rp
 from quoteflow.plans import whole_project as wp
 from quoteflow.plans.closes import load_closes
 from quoteflow.sources import message_log as ml
@@ -195,9 +197,7 @@ def movers_board(spark, root):
 def export_snapshots(spark, root):
     out = scratch(spark, "export_snapshots")
     bd.export_snapshots(_ranked(spark, root), out)
-    written = (spark.read.text(out).select(F.col("poll_id").cast("bigint"), F.col("value").alias("line")))
-    return (bd.snapshot_lines(_ranked(spark, root)).join(written, ["poll_id", "line"], "left_semi")
-            .select("poll_id", "line_no", "line"))
+    return bd.read_snapshots(spark, out)
 
 
 def feed_poll_health(spark, root):
@@ -254,10 +254,14 @@ def decode_messages(spark, root):
 
 
 def validate_messages(spark, root):
-    validated = _validated(spark, root)
-    out = scratch(spark, "quarantine")
-    ms.rejected(validated).write.mode("overwrite").parquet(out)
-    return validated.select("seq", "topic", "symbol", "reject_reason")
+    """The verdict on every message; the rejected ones go to a quarantine table with their texts."""
+    out = scratch(spark, "validate_messages")
+    bad = F.col("reject_reason").isNotNull()
+    texts = [F.when(bad, F.col(c)).alias(c) for c in ("msg_key", "msg_value")]
+    (_validated(spark, root).select("seq", "topic", "symbol", "reject_reason", "ingest_ts", *texts).write.parquet(f"{out}/verdicts"))
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    ms.rejected(verdicts).write.parquet(f"{out}/quarantine")
+    return verdicts.select("seq", "topic", "symbol", "reject_reason")
 
 
 def project_ticks(spark, root):
@@ -304,6 +308,29 @@ def double_publish_check(spark, root):
     return mo.double_publish_check(_messages(spark, root))
 
 
+def quote_accounting(spark, root):
+    return mo.quote_accounting(_quotes(spark, root), table(spark, root, "watchlist"))
+
+
+def past_boards(spark, root):
+    out = scratch(spark, "past_boards")
+    ps.daily_writes(_last_writes(spark, root)).write.parquet(out)
+    writes = spark.read.parquet(out)
+    first, last = writes.agg(F.min("as_of_date"), F.max("as_of_date")).first()
+    live = _live(spark, root)
+    return ps.past_boards(live if first else live.limit(0), writes, first, last)
+
+
+def symbol_master(spark, root):
+    return ps.symbol_master(_accepted(spark, root))
+
+
+def repair_history(spark, root):
+    store = QuoteStore(spark, scratch(spark, "repair_history"))
+    seed_store(store, _live(spark, root), _history(spark, root))
+    return rp.repair_history(store, _messages(spark, root), LIVE_TOPIC)
+
+
 def reject_summary(spark, root):
     return mo.reject_summary(_validated(spark, root))
 
@@ -517,6 +544,14 @@ def watchlist_performance(spark, root):
     return pf.watchlist_performance(table(spark, root, "watchlist"), _history_view(spark, root))
 
 
+def crossover_backtest(spark, root):
+    return pf.crossover_backtest(_history_view(spark, root))
+
+
+def inconsistent_quotes(spark, root):
+    return mo.inconsistent_quotes(_history_view(spark, root))
+
+
 def dashboard_sheets(spark, root):
     return db.dashboard_sheets(_live_view(spark, root), _history_view(spark, root), "QVX", DAY_START,
                                DAY_END, ["QVX"], RANGE_START, RANGE_END)
@@ -573,7 +608,14 @@ def stream_market_gate(spark, root):
     resp = rs.read_responses(spark, f"{root}/poll_responses.parquet", streaming=True)
     _run(sj.stream_market_gate(resp, table(spark, root, "watchlist"), f"{work}/out",
                                f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/out")
+    return sj.gated_polls(spark, f"{work}/out")
+
+
+def stream_watchlist_summary(spark, root):
+    work = scratch(spark, "stream_watchlist_summary")
+    msgs = _stream(spark, root, "quote_messages", ml.MESSAGE_SCHEMA)
+    _run(sj.stream_watchlist_summary(msgs, table(spark, root, "watchlist"), f"{work}/out", f"{work}/checkpoint", available_now=True))
+    return sj.current_summaries(spark, f"{work}/out")
 
 
 def stream_latest_quotes(spark, root):

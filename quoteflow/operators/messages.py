@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quoteflow.functions.copies import spread
 from quoteflow.functions.fields import OPEN, PREV_CLOSE, PRICE, QUOTE_TIME, as_whole
 
-# Marks the commas that part values while a text is split; no feed text holds this run of control characters.
-_CUT = "\u0001\u0002\u0003"
+# Marks the commas that part values while a text is split. The text's own mark characters are followed by _OWN meanwhile.
+_MARK, _OWN = "\u0001", "\u0002"
+_CUT = "\u0001\u0003"
 
 REJECT_REASONS = ["null_key", "null_value", "no_symbol_field", "too_few_values", "empty_symbol"]
 
@@ -32,7 +33,9 @@ def split_outside_quotes(value: Column) -> Column:
     def marked(parts: Column) -> Column:
         outside = lambda i: (F.size(parts) - 1 - i) % 2 == 0
         return F.array_join(F.transform(parts, lambda p, i: F.when(outside(i), F.replace(p, F.lit(","), F.lit(_CUT))).otherwise(p)), '"')
-    return F.split(F.transform(F.array(F.split(value, '"', -1)), marked)[0], _CUT, -1)
+    own = F.replace(value, F.lit(_MARK), F.lit(_MARK + _OWN))
+    pieces = F.split(F.transform(F.array(F.split(own, '"', -1)), marked)[0], _CUT, -1)
+    return F.transform(pieces, lambda p: F.replace(p, F.lit(_MARK + _OWN), F.lit(_MARK)))
 
 
 def split_values(value: Column) -> Column:

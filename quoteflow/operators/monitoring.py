@@ -7,14 +7,16 @@ partial aggregates before the shuffle, so the message log is never moved whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.fields import MARKET_STATE, PRICE
 from quoteflow.functions.sequence import with_neighbor
-from quoteflow.operators.feed import clean_watchlist
-from quoteflow.operators.messages import decode_messages, distinct_messages, quote_epoch
+from quoteflow.operators.feed import clean_watchlist, detect_market_close, encode_messages, poll_market_state
+from quoteflow.operators.messages import decode_messages, distinct_messages, quote_epoch, reject_reason
+from quoteflow.operators.views import HISTORY_VIEW_SQL
 from quoteflow.sources.responses import flatten_quotes, parse_responses
 
 # Messages are cut into chunks of this many arrival numbers for the next-message lookup.
@@ -133,19 +135,59 @@ def eod_closes(accepted: DataFrame) -> DataFrame:
 def double_publish_check(messages: DataFrame, topics: Sequence[str] = ("live-quotes",)) -> DataFrame:
     """Pairs of consecutive messages (by seq, within a topic) with identical key and value.
 
-    The next message comes from a chunked lead over the arrival order, so the log is never
-    funnelled through one task; only the matching pairs are decoded.
+    Only the digests of the texts are put in order, in chunks of the arrival numbers, so neither the
+    texts nor the log as a whole pass through one task; the texts of pairs alone are fetched and decoded.
     """
-    m = distinct_messages(messages.where(F.col("topic").isin(list(topics))
-                                         & F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()))
-    nxt = with_neighbor(m.select("topic", "seq", "msg_key", "msg_value"), ["topic"], ["seq"],
-                        ["seq", "msg_key", "msg_value"], "_next", F.floor(F.col("seq") / SEQ_CHUNK),
-                        direction="next")
-    pairs = nxt.where((F.col("_next.msg_key") == F.col("msg_key"))
-                      & (F.col("_next.msg_value") == F.col("msg_value")))
-    decoded = decode_messages(pairs)
-    return decoded.select(F.col("seq").alias("first_seq"), F.col("_next.seq").alias("second_seq"),
-                          "symbol", F.col("fields").getItem(MARKET_STATE).alias("market_state"))
+    m = messages.where(F.col("topic").isin(list(topics)) & F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    digest = F.sha2(F.concat(F.length("msg_key").cast("string"), F.lit(" "), "msg_key", "msg_value"), 256)
+    order = distinct_messages(m.select("topic", "seq", digest.alias("_digest")))
+    beside = with_neighbor(order, ["topic"], ["seq"], ["seq", "_digest"], "_next", F.floor(F.col("seq") / SEQ_CHUNK), direction="next")
+    pairs = beside.where(F.col("_next._digest") == F.col("_digest")).select("seq", F.col("_next.seq").alias("second_seq"))
+    decoded = decode_messages(distinct_messages(m.join(pairs, "seq")))
+    return decoded.select(F.col("seq").alias("first_seq"), "second_seq", "symbol", F.col("fields").getItem(MARKET_STATE).alias("market_state"))
+
+
+def quote_accounting(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """What became of every polled quote, per feed and UTC day: how many, and the history rows they add.
+
+    A quote is ``unlisted``, else ``closed`` (polled after the close was published), else rejected for
+    the reason its message gives, else ``stored``. Quotes are counted per poll before anything is joined.
+    """
+    listed = clean_watchlist(watchlist).withColumn("_listed", F.lit(True))
+    marked = quotes.join(listed, ["feed_id", "symbol"], "left")
+    actions = detect_market_close(poll_market_state(marked.where("_listed")))
+    fate = F.when(F.col("_listed"), F.coalesce(reject_reason(), F.lit("stored"))).otherwise("unlisted")
+    per_poll = (decode_messages(encode_messages(marked))
+                .groupBy("feed_id", "poll_id", F.to_date("polled_at").alias("poll_date"), fate.alias("_fate"))
+                .agg(F.count(F.lit(1)).alias("_n")))
+    late = (F.col("_fate") != "unlisted") & (F.col("action") == "drop")
+    copies = F.when(F.col("fate") == "stored", F.when(F.col("action") == "edge", 2).otherwise(1)).otherwise(0)
+    return (per_poll.join(actions.select("feed_id", "poll_id", "action"), ["feed_id", "poll_id"], "left")
+            .withColumn("fate", F.when(late, "closed").otherwise(F.col("_fate")))
+            .groupBy("feed_id", "poll_date", "fate")
+            .agg(F.sum("_n").alias("n_quotes"), F.sum(F.col("_n") * copies).alias("n_history_rows")))
+
+
+def inconsistent_quotes(view: DataFrame, tolerance: str = "0.02") -> DataFrame:
+    """Quotes of the typed history view whose numbers contradict each other, one row per failed check.
+
+    A comparison with a missing number never fails, and doesn't keep the others from failing.
+    """
+    c = F.col
+    off = F.abs(c("price") - c("prev_close") - c("change")) > F.lit(tolerance).cast("decimal(38,2)")
+    checks = {"range": [c("day_low") > c("day_high")], "price": [c("price") < c("day_low"), c("price") > c("day_high")],
+              "open": [c("open_price") < c("day_low"), c("open_price") > c("day_high")], "change": [off]}
+    failed = F.array(*[F.when(reduce(Column.__or__, [F.coalesce(t, F.lit(False)) for t in tests]), name) for name, tests in checks.items()])
+    return view.select("record_id", F.explode(F.array_compact(failed)).alias("failed_check"), "symbol", "quote_ts", "price")
+
+
+INCONSISTENT_QUOTES_SQL = f"""
+SELECT record_id, failed_check, symbol, quote_ts, price FROM (
+  SELECT *, unnest(['range', 'price', 'open', 'change']) AS failed_check,
+         unnest([day_low > day_high, coalesce(price < day_low, false) OR coalesce(price > day_high, false),
+                 coalesce(open_price < day_low, false) OR coalesce(open_price > day_high, false),
+                 abs(price - prev_close - change) > 0.02]) AS failed
+  FROM ({HISTORY_VIEW_SQL})) WHERE failed"""
 
 
 # Reference SQL (DuckDB dialect) for the poll reports, used by the tests.

@@ -22,9 +22,11 @@ def test_export_writes_one_ordered_file_per_poll(spark):
     root = data_dir("odd")
     out = catalog.scratch(spark, "export_test")
     kept = catalog._kept(spark, root)
-    lines = bd.export_snapshots(kept, out)
+    bd.export_snapshots(kept, out)
+    lines = {tuple(r) for r in bd.snapshot_lines(kept).collect()}
+    assert {tuple(r) for r in bd.read_snapshots(spark, out).collect()} == lines
     want = {}
-    for r in lines.collect():
+    for r in bd.snapshot_lines(kept).collect():
         want.setdefault(r.poll_id, []).append((r.line_no, r.line))
     folders = glob.glob(os.path.join(out.removeprefix("file:"), "poll_id=*"))
     assert len(folders) == len(want)

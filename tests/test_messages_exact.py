@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow import catalog
+from quoteflow.operators import messages as ms
 from tests import brute
 from tests.conftest import data_dir
 
@@ -212,3 +214,11 @@ def test_eod_closes(spark, folder):
                        r["fields"].get("regularMarketPrice")) for r in brute.accepted(root, "eod-quotes")}
     got = {r.seq: (r.symbol, r.market_state, r.quote_epoch, r.price) for r in catalog.eod_closes(spark, root).collect()}
     assert got == want
+
+
+def test_control_characters_stay_in_their_value(spark):
+    # Made-up values: an unescaped quote makes the message take the slow way, where cuts are marked.
+    for odd in ("\u0001", "\u0001\u0002", "\u0001\u0003", "\u0001\u0002\u0003", "\u0001\u0001\u0003\u0002"):
+        value = f'"a{odd}b","say "x" {odd}","{odd}"'
+        got = spark.createDataFrame([(value,)], "v string").select(ms.split_values(F.col("v"))).first()[0]
+        assert got == [f"a{odd}b", f'say "x" {odd}', odd]

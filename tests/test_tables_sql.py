@@ -17,6 +17,7 @@ CASES = {
     "drop_null_messages": (catalog.drop_null_messages, ms.DROP_NULL_MESSAGES_SQL),
     "read_messages": (catalog.read_messages, ms.READ_MESSAGES_SQL),
     "feed_poll_health": (catalog.feed_poll_health, mo.FEED_POLL_HEALTH_SQL),
+    "inconsistent_quotes": (catalog.inconsistent_quotes, mo.INCONSISTENT_QUOTES_SQL),
     "watchlist_coverage": (catalog.watchlist_coverage, mo.WATCHLIST_COVERAGE_SQL),
 }
 

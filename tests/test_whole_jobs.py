@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quoteflow import catalog
+from quoteflow.operators.messages import accepted_messages
 from quoteflow.operators.views import to_money
 from quoteflow.plans import whole_project
 from quoteflow.plans.closes import load_closes
@@ -112,3 +113,13 @@ def test_whole_project_over_several_runs(spark, tmp_path):
     history = {s: n for s, n in store.read_history().groupBy("symbol").count().collect()}
     assert {r[0]: r[-1] for r in result} == {r[0]: history.get(r[0], 0) for r in result}
     assert store.read_history().where("seq IS NOT NULL").count() + store.read_quarantine().count() == len(rows)
+
+
+def test_every_polled_quote_is_accounted_for(spark):
+    root = data_dir("odd")
+    fates = catalog.quote_accounting(spark, root).collect()
+    assert sum(r.n_quotes for r in fates) == catalog.flatten_quotes(spark, root).count()
+    published = accepted_messages(catalog.poll_to_topic(spark, root).withColumns({"seq": F.monotonically_increasing_id(), "ingest_ts": F.lit(None).cast("timestamp_ntz")}))
+    assert sum(r.n_history_rows for r in fates) == published.count()
+    assert sum(r.n_quotes for r in fates if r.fate != "unlisted") == catalog.filter_watchlist(spark, root).count()
+    assert {"unlisted", "closed", "stored"} <= {r.fate for r in fates}
