@@ -21,6 +21,7 @@ from quoteflow.operators import feed as fd
 from quoteflow.operators import messages as ms
 from quoteflow.operators import monitoring as mo
 from quoteflow.operators import past as ps
+from quoteflow.operators import peers as pe
 from quoteflow.operators import portfolio as pf
 from quoteflow.operators import tables as tb
 from quoteflow.operators import views as vw
@@ -544,6 +545,10 @@ def watchlist_performance(spark, root):
     return pf.watchlist_performance(table(spark, root, "watchlist"), _history_view(spark, root))
 
 
+def correlated_peers(spark, root):
+    return pe.correlated_peers(pf.daily_returns(pf.daily_closes(_history_view(spark, root))))
+
+
 def crossover_backtest(spark, root):
     return pf.crossover_backtest(_history_view(spark, root))
 

@@ -109,7 +109,7 @@ def crossover_backtest(view: DataFrame, pairs: Sequence[tuple[int, int]] = CROSS
 
 
 # Reference SQL (DuckDB dialect) of the same figures, used by the tests.
-_RETURNS_SQL = f"""closes AS (
+RETURNS_SQL = f"""closes AS (
   SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', quote_ts)) AS DATE) AS trade_date,
          CAST(arg_max(price, (quote_ts, price)) AS DOUBLE) AS close
   FROM ({HISTORY_VIEW_SQL}) WHERE quote_ts IS NOT NULL AND price > 0 GROUP BY ALL),
@@ -118,7 +118,7 @@ returns AS (
          1 - close / max(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS fall FROM closes)"""
 
 SYMBOL_RISK_SQL = f"""
-WITH {_RETURNS_SQL},
+WITH {RETURNS_SQL},
 market AS (SELECT trade_date, avg(r) AS m FROM returns GROUP BY trade_date)
 SELECT symbol, count(r) AS n_returns, stddev_samp(r) AS volatility,
        CASE WHEN count(r) >= 2 AND var_samp(m) FILTER (r IS NOT NULL) > 0
@@ -127,7 +127,7 @@ SELECT symbol, count(r) AS n_returns, stddev_samp(r) AS volatility,
 FROM returns JOIN market USING (trade_date) GROUP BY symbol"""
 
 WATCHLIST_PERFORMANCE_SQL = f"""
-WITH {_RETURNS_SQL},
+WITH {RETURNS_SQL},
 days AS (
   SELECT feed_id, trade_date, count(*) AS n_symbols, avg(r) AS avg_return
   FROM (SELECT DISTINCT feed_id, upper(trim(symbol)) AS symbol FROM watchlist) JOIN returns USING (symbol)
