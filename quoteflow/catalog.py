@@ -323,7 +323,9 @@ def past_boards(spark, root):
 
 
 def symbol_master(spark, root):
-    return ps.symbol_master(_accepted(spark, root))
+    out = scratch(spark, "symbol_master")
+    ps.directory_writes(_last_writes(spark, root)).write.parquet(out)
+    return ps.symbol_master(spark.read.parquet(out))
 
 
 def repair_history(spark, root):

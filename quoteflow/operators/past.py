@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.fields import CURRENCY, QUOTE_TIME, VOLUME
 from quoteflow.functions.sequence import with_neighbor, with_number
 from quoteflow.operators.analytics import EXCHANGE_TZ
-from quoteflow.operators.messages import last_value
+from quoteflow.operators.messages import distinct_messages, last_value
 from quoteflow.operators.views import LIVE_DECIMALS, to_money, to_quote_ts, to_whole
 
 BOARD_FIELDS = [*LIVE_DECIMALS.values(), CURRENCY, QUOTE_TIME, VOLUME]
@@ -47,16 +47,22 @@ def past_boards(live: DataFrame, writes: DataFrame, first: dt.date, last: dt.dat
                          F.col(CURRENCY).alias("currency"), to_quote_ts(F.col(QUOTE_TIME)).alias("quote_ts"), to_whole(F.col(VOLUME)).alias("volume"))
 
 
-def symbol_master(records: DataFrame) -> DataFrame:
+def directory_writes(records: DataFrame) -> DataFrame:
+    """What each accepted message says for the symbol directory, null where it says nothing; one row per seq."""
+    known = {c: F.nullif(last_value(F.col("names"), F.col("values"), f), F.lit("")) for c, f in DIRECTORY_FIELDS.items()}
+    return distinct_messages(records.select("symbol", "seq", "ingest_ts", *[v.alias(c) for c, v in known.items()]))
+
+
+def symbol_master(writes: DataFrame) -> DataFrame:
     """Name, currency, exchange and type of every symbol, with a new version whenever one of them changes.
 
+    ``writes`` are the ``directory_writes``; they are read several times, so store them first.
     Empty values say nothing, and a first value is no change. A version shows what was known at its end
     and holds from the landing of its first message to that of the next version's.
     """
     names = list(DIRECTORY_FIELDS)
-    known = {c: F.nullif(last_value(F.col("names"), F.col("values"), f), F.lit("")) for c, f in DIRECTORY_FIELDS.items()}
     chunk = F.floor(F.col("seq") / SEQ_CHUNK)
-    rows = records.select("symbol", "seq", "ingest_ts", *[v.alias(c) for c, v in known.items()], chunk.alias("_part"))
+    rows = writes.withColumn("_part", chunk)
 
     # What was known before each message: from its own chunk, else from the chunks before.
     inside = Window.partitionBy("symbol", "_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

@@ -65,7 +65,7 @@ def test_symbol_master_equals_a_plain_loop(spark, monkeypatch, chunk):
         else:
             versions[-1][0].update(news)
     got = {(r.symbol, r.version): (r.name, r.currency, r.exchange, r.quote_type, r.valid_from, r.valid_to)
-           for r in past.symbol_master(ms.accepted_messages(_log(spark, rows + rows[:9]))).collect()}
+           for r in past.symbol_master(past.directory_writes(ms.accepted_messages(_log(spark, rows + rows[:9]), dedupe=False))).collect()}
     times = {r.seq: r.ingest_ts for r in _log(spark, rows).collect()}
     assert len(got) == sum(map(len, want.values())) > 20
     for symbol, versions in want.items():
