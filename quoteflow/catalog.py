@@ -19,6 +19,7 @@ from quoteflow.operators import analytics as an
 from quoteflow.operators import board as bd
 from quoteflow.operators import feed as fd
 from quoteflow.operators import messages as ms
+from quoteflow.operators import mixes as mx
 from quoteflow.operators import monitoring as mo
 from quoteflow.operators import past as ps
 from quoteflow.operators import peers as pe
@@ -547,6 +548,10 @@ def watchlist_performance(spark, root):
     return pf.watchlist_performance(table(spark, root, "watchlist"), _history_view(spark, root))
 
 
+def lowest_risk_weights(spark, root):
+    return mx.lowest_risk_weights(table(spark, root, "watchlist"), _history_view(spark, root))
+
+
 def correlated_peers(spark, root):
     return pe.correlated_peers(pf.daily_returns(pf.daily_closes(_history_view(spark, root))))
 
