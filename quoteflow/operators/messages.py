@@ -121,9 +121,11 @@ def reject_reason() -> Column:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per seq; rows sharing a seq are exact copies of one landing.
 
-    A stream remembers every seq, so a message counts once however late it or a copy lands.
+    A stream remembers every seq, so a message counts once however late it or a copy lands. A batch is
+    dealt out by seq first: copies are rare, and looking for them before would sort all the texts of a
+    file in one task.
     """
-    return messages.dropDuplicates(["seq"])
+    return (messages if messages.isStreaming else messages.repartition("seq")).dropDuplicates(["seq"])
 
 
 def validate_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
