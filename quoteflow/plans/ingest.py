@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators.messages import accepted, history_rows, rejected, validate_messages
+from quoteflow.operators.messages import accepted_messages, distinct_messages, history_rows, rejected, validate_messages
 from quoteflow.operators.tables import entries_to_live, latest_stored, merge_live
 from quoteflow.sources.store import QuoteStore
 
@@ -34,9 +34,9 @@ def ingest_batch(store: QuoteStore, messages: DataFrame, topic: str) -> None:
         messages = messages.join(known, "seq", "left_anti")
         if messages.isEmpty():
             return
-    validated = validate_messages(messages)
-    store.quarantine(rejected(validated), batch_id)
-    rows = history_rows(accepted(validated)).withColumnRenamed("ingest_ts", "written_at")
+    # Rejects are few, so copies are looked for among them alone and the log isn't shuffled for them.
+    store.quarantine(distinct_messages(rejected(validate_messages(messages, dedupe=False))), batch_id)
+    rows = history_rows(accepted_messages(messages, None)).withColumnRenamed("ingest_ts", "written_at")
     store.append_history(rows.withColumn("topic", F.lit(topic)), batch_id)
     stored = new = store.read_batch(batch_id).select("symbol", "seq", "fields", "written_at")
     if late:
