@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from quoteflow.functions.fields import FEED_FIELDS
+from quoteflow.operators import board as bd
 from quoteflow.operators import feed as fd
 from quoteflow.operators import messages as ms
 from quoteflow.operators import tables as tb
@@ -34,6 +35,14 @@ def test_a_response_is_parsed_once(spark):
     assert [tuple(r) for r in fields] == [(i + 1, f, {"symbol": "AB", "bid": "1.50"}.get(f, "")) for i, f in enumerate(FEED_FIELDS)]
 
 
+def test_many_tasks_write_snapshots(spark, tmp_path):
+    quotes = spark.range(40).select(F.col("id").alias("poll_id"), F.lit(0).alias("pos"), F.lit("AB").alias("symbol"), F.create_map(F.lit("symbol"), F.lit("AB")).alias("quote"))
+    bd.export_snapshots(quotes, str(tmp_path / "boards"))
+    files = list((tmp_path / "boards").glob("poll_id=*/part-*"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
+    assert bd.read_snapshots(spark, str(tmp_path / "boards")).count() == 40
+
+
 def test_copies_are_looked_for_after_the_log_is_dealt_out(spark):
     out = ms.distinct_messages(log(spark))
     steps = out._jdf.queryExecution().executedPlan().toString()
