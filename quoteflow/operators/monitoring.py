@@ -147,19 +147,30 @@ def double_publish_check(messages: DataFrame, topics: Sequence[str] = ("live-quo
     return decoded.select(F.col("seq").alias("first_seq"), "second_seq", "symbol", F.col("fields").getItem(MARKET_STATE).alias("market_state"))
 
 
-def quote_accounting(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """What became of every polled quote, per feed and UTC day: how many, and the history rows they add.
+def quote_fates(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every polled quote with what its watchlist and its message make of it, whatever its poll's state.
 
-    A quote is ``unlisted``, else ``closed`` (polled after the close was published), else rejected for
-    the reason its message gives, else ``stored``. Quotes are counted per poll before anything is joined.
+    ``_fate`` is ``unlisted``, the reason for which the quote's message is rejected, or ``stored``. Of the
+    quote itself only the market state is kept. The accounts read these rows several times, so they are
+    meant to be written first: parsing, encoding and decoding are dear.
     """
     listed = clean_watchlist(watchlist).withColumn("_listed", F.lit(True))
     marked = quotes.join(listed, ["feed_id", "symbol"], "left")
-    actions = detect_market_close(poll_market_state(marked.where("_listed")))
     fate = F.when(F.col("_listed"), F.coalesce(reject_reason(), F.lit("stored"))).otherwise("unlisted")
-    per_poll = (decode_messages(encode_messages(marked))
-                .groupBy("feed_id", "poll_id", F.to_date("polled_at").alias("poll_date"), fate.alias("_fate"))
-                .agg(F.count(F.lit(1)).alias("_n")))
+    return decode_messages(encode_messages(marked)).select(
+        "feed_id", "poll_id", "pos", F.to_date("polled_at").alias("poll_date"), fate.alias("_fate"),
+        F.map_filter("quote", lambda name, _: name == MARKET_STATE).alias("quote"))
+
+
+def quote_accounting(fates: DataFrame) -> DataFrame:
+    """What became of every polled quote, per feed and UTC day: how many, and the history rows they add.
+
+    ``fates`` has the rows of ``quote_fates``. A quote is ``unlisted``, else ``closed`` (polled after the
+    close was published), else rejected for the reason its message gives, else ``stored``. Quotes are
+    counted per poll before anything is joined.
+    """
+    actions = detect_market_close(poll_market_state(fates.where(F.col("_fate") != "unlisted")))
+    per_poll = fates.groupBy("feed_id", "poll_id", "poll_date", "_fate").agg(F.count(F.lit(1)).alias("_n"))
     late = (F.col("_fate") != "unlisted") & (F.col("action") == "drop")
     copies = F.when(F.col("fate") == "stored", F.when(F.col("action") == "edge", 2).otherwise(1)).otherwise(0)
     return (per_poll.join(actions.select("feed_id", "poll_id", "action"), ["feed_id", "poll_id"], "left")

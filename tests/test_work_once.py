@@ -6,6 +6,7 @@ from quoteflow.functions.fields import FEED_FIELDS
 from quoteflow.operators import board as bd
 from quoteflow.operators import feed as fd
 from quoteflow.operators import messages as ms
+from quoteflow.operators import monitoring as mo
 from quoteflow.operators import tables as tb
 from quoteflow.sources import responses as rs
 
@@ -35,6 +36,16 @@ def test_a_response_is_parsed_once(spark):
     assert [tuple(r) for r in fields] == [(i + 1, f, {"symbol": "AB", "bid": "1.50"}.get(f, "")) for i, f in enumerate(FEED_FIELDS)]
 
 
+def test_accounts_come_from_fates_without_parsing_again(spark):
+    # Made up for the test: a feed's market closes with poll 2, so poll 3 is held back.
+    polls = [(1, "REGULAR", "stored"), (2, "CLOSED", "stored"), (3, "CLOSED", "stored"), (3, "CLOSED", "unlisted")]
+    fates = spark.createDataFrame([(7, poll, pos, fate, {"marketState": state}) for pos, (poll, state, fate) in enumerate(polls)],
+                                  "feed_id long, poll_id long, pos int, _fate string, quote map<string,string>").withColumn("poll_date", F.lit("2026-03-02").cast("date"))
+    accounts = mo.quote_accounting(fates)
+    assert "split(" not in plan(accounts)
+    assert {(r.fate, r.n_quotes, r.n_history_rows) for r in accounts.collect()} == {("stored", 2, 3), ("closed", 1, 0), ("unlisted", 1, 0)}
+
+
 def test_many_tasks_write_snapshots(spark, tmp_path):
     quotes = spark.range(40).select(F.col("id").alias("poll_id"), F.lit(0).alias("pos"), F.lit("AB").alias("symbol"), F.create_map(F.lit("symbol"), F.lit("AB")).alias("quote"))
     bd.export_snapshots(quotes, str(tmp_path / "boards"))
