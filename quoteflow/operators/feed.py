@@ -125,12 +125,12 @@ def fan_out_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 def encode_messages(quotes: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
     """Self-describing messages: the key lists the field names, the value their quoted text.
 
-    Values are wrapped in double quotes and joined by commas without escaping, as on the wire.
+    Values are wrapped in double quotes and joined by commas without escaping, as on the wire. One short
+    expression looks up whichever field is next; one for each field makes code too long to run fast.
     """
-    value = F.concat_ws(",", *[
-        F.concat(F.lit('"'), F.coalesce(F.col("quote").getItem(f), F.lit("")), F.lit('"'))
-        for f in fields])
-    return quotes.withColumn("msg_key", F.lit(",".join(fields))).withColumn("msg_value", value)
+    names = F.array(*[F.lit(f) for f in fields])
+    values = F.transform(names, lambda f: F.concat(F.lit('"'), F.coalesce(F.col("quote")[f], F.lit("")), F.lit('"')))
+    return quotes.withColumn("msg_key", F.lit(",".join(fields))).withColumn("msg_value", F.array_join(values, ","))
 
 
 # Reference SQL (DuckDB dialect) for the feed operators; the tests check the DataFrame

@@ -36,6 +36,13 @@ def test_a_response_is_parsed_once(spark):
     assert [tuple(r) for r in fields] == [(i + 1, f, {"symbol": "AB", "bid": "1.50"}.get(f, "")) for i, f in enumerate(FEED_FIELDS)]
 
 
+def test_one_expression_encodes_all_fields(spark):
+    quotes = spark.createDataFrame([({"symbol": "AB", "bid": 'a"b'},), ({"bid": None},)], "quote map<string,string>")
+    encoded = fd.encode_messages(quotes, ["bid", "ask", "symbol"])
+    assert plan(encoded).count("coalesce(") == 1
+    assert [tuple(r)[1:] for r in encoded.collect()] == [("bid,ask,symbol", '"a"b","","AB"'), ("bid,ask,symbol", '"","",""')]
+
+
 def test_accounts_come_from_fates_without_parsing_again(spark):
     # Made up for the test: a feed's market closes with poll 2, so poll 3 is held back.
     polls = [(1, "REGULAR", "stored"), (2, "CLOSED", "stored"), (3, "CLOSED", "stored"), (3, "CLOSED", "unlisted")]
