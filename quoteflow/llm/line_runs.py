@@ -169,14 +169,18 @@ def repeated_words(docs: DataFrame, id_column: str, text: str, min_words: int, w
     reach = min_words - (min_words + 1) // 2
     around = lambda h: F.array_distinct(F.flatten(F.transform("near", lambda i: F.sequence(
         F.least(F.greatest(i - reach, F.lit(0)), F.size(h) - min_words), F.least(i, F.size(h) - min_words)))))
-    runs = work.keep(texts.join(near, "doc").select("id", "doc", F.explode(_bind(_word_hashes(F.col("text")), lambda h: F.transform(
+    # Rows that repeat id and text go while whole; the join has put them side by side.
+    runs = work.keep(texts.join(near, "doc").dropDuplicates(["doc"]).select("id", "doc", F.explode(_bind(_word_hashes(F.col("text")), lambda h: F.transform(
         around(h), lambda i: F.struct(i.alias("at"), _hash_of_run(h, i, min_words).alias("run"))))).alias("x"))
-        .select("id", "doc", "x.*").distinct(), "word_runs")
+        .select("id", "doc", "x.*"), "word_runs")
+    work.drop("near")
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "doc", "at")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     # A run that overlaps its first place is one passage of repeating words, not a copy.
-    return (runs.join(first, "run").where((F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words))
-            .groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("starts")))
+    later = runs.join(first, "run").where((F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words))
+    starts = work.keep(later.groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("starts")), "starts")
+    work.drop("word_runs")
+    return starts
 
 
 def _without_words(text: Column, starts: Column, min_words: int) -> Column:
