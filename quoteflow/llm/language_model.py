@@ -11,8 +11,9 @@ share a part of every class.
 Classes join word endings that keep the same company. The weights are learned by gradient steps
 over every training text: each task follows its own texts and the results are averaged by tokens.
 Word counts are a table of the corpus's size. The most frequent words, a fixed number, travel to
-every task; the others are looked up by a join. Pairs are counted over all learned texts too, and
-the most frequent ones, again a fixed number, travel along.
+every task; the others are looked up by a join. Pairs are counted over all learned texts too. The
+most frequent ones, again a fixed number, travel along, and those of the others that occur more than once are looked up by a
+join, which adds what each one's share gives beyond the rest of the token's probability.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
 
 from quoteflow.llm.hashing import mix, text_slices, words_of
 from quoteflow.llm.workspace import Workspace, without
@@ -34,6 +35,8 @@ from quoteflow.llm.workspace import Workspace, without
 CLASSES, ENDINGS, COMPANY = 32, 1024, 64
 #: Kinds of features and weights of each, words and pairs that every task knows, tokens counted at once.
 FEATURES, BUCKETS, FREQUENT, PAIRS, COUNTED = 4, 1 << 12, 1 << 20, 1 << 21, 1 << 22
+#: Bits that tell most pairs that no join would find; when they fill up, more pairs are looked up and none is lost.
+MAYBE = 1 << 26
 #: What a count is of: a word, neighbouring endings, a pair of words.
 WORD, NEIGHBOURS, PAIR = 0, 1, 2
 #: Part of a count that each seen word leaves to unseen ones, length of a gradient step, and tokens that it sums over.
@@ -195,6 +198,21 @@ def _level() -> Column:
     return F.floor(F.log2("n") * 8).cast("int")
 
 
+def _by_class(classes: np.ndarray, values: np.ndarray, word: str = "word") -> Column:
+    """The value of a word's class."""
+    return F.get(F.array(*[F.lit(float(values[c])) for c in classes]), _ending_of(word))
+
+
+def _maybe_bit() -> Column:
+    return F.expr(f"(key ^ shiftrightunsigned(key, 23)) & {MAYBE - 1}")
+
+
+def _may_be(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether each pair can be among those that ``bits`` was made of."""
+    at = (pairs ^ pairs >> np.uint64(23)) & np.uint64(MAYBE - 1)
+    return (bits[(at >> np.uint64(6)).astype(np.intp)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _least_level(sizes: pd.Series, most: int) -> int:
     """The lowest level from which on no more than ``most`` keys have their counts."""
     above = sizes.sort_index(ascending=False).cumsum()
@@ -231,8 +249,16 @@ class LanguageModel:
 
         pairs = counted.where(F.col("kind") == PAIR).select("key", "n")
         sizes = pairs.groupBy(_level().alias("level")).agg(F.count("*").alias("pairs")).toArrow().to_pandas()
-        often = pairs.where(_level() >= _least_level(sizes.set_index("level")["pairs"], PAIRS)).toArrow()
-        *self.pairs, left = pair_shares(often["key"].to_numpy().view(np.uint64), often["n"].to_numpy(), word, n)
+        lowest = _least_level(sizes.set_index("level")["pairs"], PAIRS)
+        often = pairs.where(_level() >= lowest).toArrow()
+        keys = often["key"].to_numpy().view(np.uint64)
+        *self.pairs, left = pair_shares(keys, often["n"].to_numpy(), word, n)
+        self.gains, self.maybe = None, None
+        if sizes["pairs"].sum() > len(self.pairs[0]):
+            # Frequent pairs of rarer words stay behind too.
+            behind = often.filter(pa.array(~_find(self.pairs[0], keys)[1]))
+            rest = pairs.where(_level() < lowest)
+            left = left - self._look_up(rest.unionByName(training.sparkSession.createDataFrame(behind)) if len(behind) else rest, least, word, work)
         self.frequent = word, n, left
 
         columns = [f"w{c}" for c in range(CLASSES)]
@@ -241,6 +267,32 @@ class LanguageModel:
         self.weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
         self.weights[means["row"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], 1)
 
+    def _look_up(self, rest: DataFrame, least: int, frequent: np.ndarray, work: Workspace) -> np.ndarray:
+        """Prepare the pairs that don't travel; returns the part that they take of what follows each frequent word.
+
+        ``gains`` (key, gain) has each pair's share, divided by what its rare words give to the probability without it.
+        """
+        taken = rest.groupBy(F.shiftrightunsigned("key", 32).alias("half")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+        words = work.keep(self.words.where("n > 1").groupBy(F.shiftrightunsigned("word", 32).alias("half"))
+                          .agg(F.sum("n").alias("total"), F.max_by("word", "n").alias("word"), F.max("n").alias("n")).join(taken, "half", "left")
+                          .withColumn("taken", F.coalesce(F.col("taken") / F.col("total"), F.lit(0.0))), "followed")
+        rare = _level() < least
+        first = words.select("half", "total", F.when(rare, 1 - F.col("taken")).otherwise(1).alias("left"))
+        second = words.select("half", F.when(rare, (F.col("n") - DISCOUNT) / _by_class(self.classes, self.class_tokens + 1)).otherwise(1).alias("within"))
+        self.gains = work.keep(
+            rest.withColumn("half", F.shiftrightunsigned("key", 32)).join(first, "half")
+            .withColumn("half", F.col("key").bitwiseAND(int(_LOW))).join(second, "half")
+            .select("key", ((F.col("n") - DISCOUNT) / F.col("total") / F.col("left") / F.col("within")).alias("gain")), "gains")
+        self.rare = self.rare.join(words.where(rare & (F.col("taken") > 0)).select("word", (1 - F.col("taken")).alias("left")), "word", "left")
+
+        bits = (rest.select(_maybe_bit().alias("bit")).groupBy(F.shiftright("bit", 6).alias("at"))
+                .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))).toArrow()
+        self.maybe = np.zeros(MAYBE >> 6, np.uint64)
+        self.maybe[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+        known = words.where(~rare & (F.col("taken") > 0)).select("half", "taken").toArrow().sort_by("half")
+        at, found = _find(known["half"].to_numpy().view(np.uint64), frequent >> _HALF)
+        return np.where(found, known["taken"].to_numpy()[at], 0) if len(known) else np.zeros(len(frequent))
+
 
 def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each key among the sorted ``known`` ones, and whether it is there."""
@@ -252,9 +304,9 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score(shared, id_count: int):
-    """Per text what its frequent words give, and the rare words that are still to look up."""
+    """Per text what its frequent words give, and the rare words and pairs that are still to look up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, prior, classes, (known, counts, left), (pairs, shares), total, class_tokens = shared.value
+        weights, prior, classes, (known, counts, left), (pairs, shares), maybe, total, class_tokens = shared.value
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(id_count)):
@@ -267,18 +319,22 @@ def _score(shared, id_count: int):
                 n = np.where(hit, counts[at], 1) if len(known) else np.ones(len(words))
                 base = np.where(hit, np.log10((n + 1) / total), 0)
                 chance = (chance.astype(np.float64) + 1e-30) * (np.where(found[:-1], left[every[:-1]], 1) if len(known) else 1)
-                pair, often = _find(pairs, pairs_of(words))
+                keys = pairs_of(words)
+                pair, often = _find(pairs, keys)
                 share = np.where(often, shares[pair], 0) if len(pairs) else 0
                 chance = np.log10(np.where(hit, chance * (n - DISCOUNT) / (class_tokens[own] + 1) + share, chance))
                 rare = np.flatnonzero(~hit)
                 tail = pa.array(np.searchsorted(rare, starts).astype(np.int32))
+                unsure = np.flatnonzero(~often & _may_be(maybe, keys)) if maybe is not None else np.zeros(0, np.intp)
+                cuts = pa.array(np.searchsorted(unsure, starts).astype(np.int32))
+                others = pa.StructArray.from_arrays([pa.array(keys[unsure].view(np.int64)), pa.array(chance[unsure].astype(np.float32))], ["key", "chance"])
                 docs = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays(
                     [*[c.slice(first, docs) for c in batch.columns[:id_count]], pa.array(np.arange(number, number + docs)),
                      pa.array(np.diff(starts)), pa.array(np.add.reduceat(hit.astype(np.int64), starts[:-1])),
                      pa.array(np.add.reduceat(base, starts[:-1])), pa.array(np.add.reduceat(chance, starts[:-1])),
-                     pa.ListArray.from_arrays(tail, pa.array(words[rare].view(np.int64)))],
-                    [*batch.schema.names[:id_count], "_row", "n_tokens", "n_known", "base_score", "score", "_words"])
+                     pa.ListArray.from_arrays(tail, pa.array(words[rare].view(np.int64))), pa.ListArray.from_arrays(cuts, others)],
+                    [*batch.schema.names[:id_count], "_row", "n_tokens", "n_known", "base_score", "score", "_words", "_pairs"])
                 number += docs
     return run
 
@@ -296,17 +352,23 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     total = model.tokens + model.different + 1
     others = without(docs, text, "n_tokens", "n_known", "train_tokens", "base_score", "score").columns
     rows = docs.select(*[F.col(f"`{c}`").alias(f"own{i}") for i, c in enumerate(others)], F.col(f"`{text}`").alias("_text"))
-    shared = spark.sparkContext.broadcast((model.weights, model.prior, model.classes, model.frequent, model.pairs, total, model.class_tokens))
+    shared = spark.sparkContext.broadcast((model.weights, model.prior, model.classes, model.frequent, (model.pairs[0], model.pairs[1].astype(np.float32)), model.maybe, total, model.class_tokens))
     made = [StructField(n, t) for n, t in (("_row", LongType()), ("n_tokens", LongType()), ("n_known", LongType()), ("base_score", DoubleType()),
-                                           ("score", DoubleType()), ("_words", ArrayType(LongType())))]
+                                           ("score", DoubleType()), ("_words", ArrayType(LongType())),
+                                           ("_pairs", ArrayType(StructType([StructField("key", LongType()), StructField("chance", FloatType())]))))]
     scored = work.keep(rows.mapInArrow(_score(shared, len(others)), StructType([*rows.schema.fields[:-1], *made])), "scored")
 
-    by_class = lambda values: F.get(F.array(*[F.lit(float(values[c])) for c in model.classes]), _ending_of("word"))
     rare = scored.select("_row", F.explode("_words").alias("word")).join(model.rare, "word", "left")
-    within = F.when(F.col("n").isNull(), by_class(DISCOUNT * model.class_words + 1)).otherwise(F.col("n") - DISCOUNT)
-    sums = rare.groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total)))).alias("_base"),
-        F.sum(F.log10(within / by_class(model.class_tokens + 1))).alias("_score"))
+    within = F.when(F.col("n").isNull(), _by_class(model.classes, DISCOUNT * model.class_words + 1)).otherwise(F.col("n") - DISCOUNT)
+    # A rare word also has its part in the word after it: what its pairs leave.
+    left = F.coalesce("left", F.lit(1.0)) if "left" in model.rare.columns else F.lit(1.0)
+    more = rare.select("_row", F.col("n").isNotNull().cast("long").alias("known"), F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total))).alias("base"),
+                       F.log10(within * left / _by_class(model.classes, model.class_tokens + 1)).alias("score"))
+    if model.gains is not None:
+        pairs = scored.select("_row", F.inline("_pairs")).join(model.gains, "key")
+        more = more.unionByName(pairs.select("_row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
+                                             F.log10(1 + F.col("gain") / F.pow(F.lit(10.0), "chance")).alias("score")))
+    sums = more.groupBy("_row").agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
     added = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return scored.join(sums, "_row", "left").select(
         *[F.col(f"own{i}").alias(c) for i, c in enumerate(others)], "n_tokens", added("n_known", "_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),

@@ -86,3 +86,18 @@ def test_a_frequent_pair_beats_its_words_alone(spark):
     rows = [(i, t) for i, t in enumerate([*texts, "salt pepper", "salt south"])]
     got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 300).where("doc_id >= 300").orderBy("doc_id").collect()
     assert got[0].score > got[1].score + 1
+
+
+def test_rare_pairs_count_as_if_they_were_frequent(spark, monkeypatch):
+    rng = random.Random(12)
+    stock = [text(rng, 3) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(stock, k=rng.choice((1, 4, 20)))) + rng.choice(("", f" only{i}"))) for i in range(200)]
+    scores = {}
+    for frequent, pairs in ((1 << 20, 1 << 21), (1 << 20, 30), (40, 1 << 21), (40, 30)):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        monkeypatch.setattr(language_model, "PAIRS", pairs)
+        out = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), F.col("doc_id") % 7 != 2)
+        scores[frequent, pairs] = [r.score for r in out.orderBy("doc_id").collect()]
+    want = scores.pop((1 << 20, 1 << 21))
+    for got in scores.values():
+        assert got == pytest.approx(want, rel=1e-5)
