@@ -352,7 +352,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     total = model.tokens + model.different + 1
     others = without(docs, text, "n_tokens", "n_known", "train_tokens", "base_score", "score").columns
     rows = docs.select(*[F.col(f"`{c}`").alias(f"own{i}") for i, c in enumerate(others)], F.col(f"`{text}`").alias("_text"))
-    shared = spark.sparkContext.broadcast((model.weights, model.prior, model.classes, model.frequent, (model.pairs[0], model.pairs[1].astype(np.float32)), model.maybe, total, model.class_tokens))
+    shared = spark.sparkContext.broadcast((model.weights, model.prior, model.classes, model.frequent, model.pairs, model.maybe, total, model.class_tokens))
     made = [StructField(n, t) for n, t in (("_row", LongType()), ("n_tokens", LongType()), ("n_known", LongType()), ("base_score", DoubleType()),
                                            ("score", DoubleType()), ("_words", ArrayType(LongType())),
                                            ("_pairs", ArrayType(StructType([StructField("key", LongType()), StructField("chance", FloatType())]))))]
