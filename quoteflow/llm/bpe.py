@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of whole texts with a given word vocabulary.
 
-Text is cut at white space. Each distinct run of a batch is encoded once, all new ones together:
-every piece of a run has a segment tree over the merge ranks of its neighbouring symbols, whose
-root names the leftmost merge of lowest rank. A merge changes three leaves, so three paths are
-updated, and a piece is finished when its root holds no merge. The trees of equally wide pieces
-are rows of one numpy array and take their steps at the same time.
+Text is cut at white space, and Arrow numbers the distinct runs of a slice of texts, so that Python
+handles each of them once. All new ones are encoded together, equally wide pieces in step as rows of
+one numpy array. Every step merges the leftmost pair of lowest rank in each piece. Short pieces, nearly
+all, look at all their pairs for it. A long one has a segment tree over the ranks of its pairs: a
+merge changes three leaves, so three paths are updated, and the root names the next merge.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -24,9 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-#: Runs of text remembered by a worker, bytes of text handled together, and entries of one tree array.
-REMEMBERED, SLICE_BYTES, TREE_CELLS = 900_000, 1 << 20, 1 << 18
+#: Runs of text remembered by a worker, bytes of text handled together, and entries of one array of pieces.
+REMEMBERED, SLICE_BYTES, TREE_CELLS = 900_000, 1 << 22, 1 << 17
+#: Bytes of a piece that needs no tree.
+SHORT = 32
 _NONE = np.int64(1) << np.int64(60)
+_NO_PAIR = np.int32(np.iinfo(np.int32).max)
 
 
 def _byte_letters() -> list[str]:
@@ -53,15 +56,48 @@ class WordBpe:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs])
-        self.pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+        # Ranks of all pairs of bytes, inside a piece and at its end.
+        self.first_ranks = np.stack([self._rank(self.inner[:, None], right) for right in (self.inner, self.last)])
+        self.pieces = regex.compile(r"\p{L}+|\p{N}|'s|'t|'re|'ve|'m|'ll|'d|[^\s\p{L}\p{N}]+")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
+        # Runs of text whose ids are known; special tokens always are.
+        self.fixed = self.known = pa.array(["", *self.special], pa.string())
+        self.fixed_ids = self.known_ids = pa.array([b"", *[np.array([i], "<u4").tobytes() for i in self.special.values()]], pa.binary())
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], _NONE)
 
+    def _merge_short(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+        """As ``_merge``, for pieces of at most ``SHORT`` bytes; one column of the arrays is one piece."""
+        rows, places = len(starts), np.arange(width)[:, None]
+        letters = data[np.minimum(starts + places, len(data) - 1)]
+        end = places == lengths - 1
+        symbols = np.full((width + 1, rows), -1)
+        symbols[:-1] = np.where(places < lengths, np.where(end, self.last[letters], self.inner[letters]), -1)
+        # A pair's rank and place in one number; the last row stays without a pair.
+        pairs = np.full((width + 1, rows), _NO_PAIR)
+        rank = self.first_ranks[end[1:].astype(np.int8), letters[:-1], letters[1:]]
+        pairs[:width - 1] = np.where((rank < _NONE) & (places[1:] < lengths), rank * width + places[:-1], _NO_PAIR)
+        following = np.repeat(np.minimum(np.arange(1, width + 2), width)[:, None], rows, 1)
+        before = np.repeat(np.arange(-1, width)[:, None], rows, 1)
+        while True:
+            best = pairs.min(0)
+            live = np.flatnonzero(best < _NO_PAIR)
+            if not len(live):
+                return symbols[:width].T
+            rank, at = np.divmod(best[live], width)
+            gone, new = following[at, live], self.merged[rank]
+            after, prior = following[gone, live], before[at, live]
+            symbols[at, live], symbols[gone, live] = new, -1
+            following[at, live], before[after, live] = after, at
+            pairs[gone, live] = _NO_PAIR
+            # Before the first symbol stands the last row, which holds none.
+            right, left = self._rank(new, symbols[after, live]), self._rank(symbols[prior, live], new)
+            pairs[at, live] = np.where(right < _NONE, right * width + at, _NO_PAIR)
+            pairs[prior, live] = np.where(left < _NONE, left * width + prior, _NO_PAIR)
+
     def _merge(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         """Symbols left in each piece, -1 where one has been merged away; ``width`` is a power of two."""
         rows, places = len(starts), np.arange(width)
@@ -103,38 +139,36 @@ class WordBpe:
                 for n in nodes:
                     tree[live, n] = np.minimum(tree[live, 2 * n], tree[live, 2 * n + 1])
 
-    def encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
-        """Ids of each piece as 32-bit numbers."""
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        lengths = np.array([len(p) for p in pieces])
-        starts = np.cumsum(lengths) - lengths
-        widths = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
-        out: list[bytes] = [b""] * len(pieces)
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Ids of each piece as 32-bit numbers, one binary value a piece."""
+        if not len(pieces):
+            return pa.array([], pa.binary())
+        ends = _ends(pieces).astype(np.int64)
+        data, starts, lengths = np.frombuffer(pieces.buffers()[2], np.uint8), ends[:-1], np.diff(ends)
+        widths = 1 << np.ceil(np.log2(np.maximum(lengths, 8))).astype(np.int64)
+        order, made = [], []
         for width in np.unique(widths).tolist():
             rows = np.flatnonzero(widths == width)
             for some in np.array_split(rows, -(-len(rows) * width // TREE_CELLS)):
-                symbols = self._merge(data, starts[some], lengths[some], width)
+                symbols = (self._merge_short if width <= SHORT else self._merge)(data, starts[some], lengths[some], width)
                 left = symbols >= 0
-                ids = symbols[left].astype("<u4").tobytes()
-                ends = (4 * np.cumsum(left.sum(1))).tolist()
-                for i, a, b in zip(some.tolist(), [0, *ends], ends):
-                    out[i] = ids[a:b]
-        return out
-
-    def _learn(self, runs: set[str]) -> None:
-        """Remember the ids of new runs: most are one piece, the others join the ids of several."""
-        whole, cut = {}, {}
-        for run in runs:
-            text = run.lower() if run.isascii() else unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-            if text.isalpha():
-                whole[run] = text
-            else:
-                cut[run] = self.pieces.findall(text)
-        pieces = list({*whole.values(), *chain.from_iterable(cut.values())})
-        ids = dict(zip(pieces, self.encode_pieces([p.encode() for p in pieces]) if pieces else []))
-        self.known.update(zip(whole, map(ids.__getitem__, whole.values())))
-        for run, parts in cut.items():
-            self.known[run] = b"".join([ids[p] for p in parts])
+                order.append(some)
+                made.append(_binary(4 * np.cumsum([0, *left.sum(1)]), symbols[left].astype("<u4")))
+        return pa.concat_arrays(made).take(pa.array(np.argsort(np.concatenate(order))))
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        """Ids of each run without white space: most are one piece, the others join the ids of several."""
+        # As one text, all are put in lower case at once.
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(runs)], pa.int32()), runs), "\n")[0].as_py()
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        texts = pc.split_pattern(pa.array([text]), "\n").flatten()
+        whole = pc.match_substring_regex(texts, "^[a-zß-öø-ÿ]+$")
+        parts = list(map(self.pieces.findall, texts.filter(pc.invert(whole)).to_numpy(zero_copy_only=False)))
+        pieces = pa.concat_arrays([texts.filter(whole), pa.array(list(chain.from_iterable(parts)), pa.string())]).dictionary_encode()
+        ids = self.encode_pieces(pieces.dictionary).take(pieces.indices)
+        order = np.argsort(~whole.to_numpy(zero_copy_only=False), kind="stable")
+        ends = np.cumsum([0] + [1] * (len(runs) - len(parts)) + [len(p) for p in parts])
+        return _binary(_ends(ids)[ends], ids.buffers()[2]).take(pa.array(np.argsort(order)))
 
     def _runs(self, text: str) -> list[str]:
         # The separators 1C to 1F are white space to str.split but not to the vocabulary's rule.
@@ -142,46 +176,68 @@ class WordBpe:
             return regex.findall(r"[^\p{White_Space}]+", text)
         return text.split()
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text as 32-bit little-endian numbers; null counts as empty."""
-        split, new = [], set()
-        for text in texts:
-            if text and self.specials and "<|" in text:
-                # A special token's own text is that token, whatever surrounds it.
-                parts = self.specials.split(text)
-                runs = [r for i, p in enumerate(parts) for r in ([p] if i % 2 else self._runs(p))]
-            else:
-                runs = self._runs(text) if text else []
-            split.append(runs)
-            new.update(runs)
+    def _split(self, text: str | None) -> list[str]:
+        if not text:
+            return []
+        # A special token's own text is that token, whatever surrounds it.
+        parts = self.specials.split(text) if self.specials else [text]
+        return [r for i, p in enumerate(parts) for r in ([p] if i % 2 else self._runs(p))]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's ids start (one more entry at the end).
+
+        A null text counts as empty.
+        """
+        texts = texts.fill_null("")
+        if pc.any(pc.match_substring_regex(texts, r"<\||[\x1c-\x1f]")).as_py():
+            split = pa.array([self._split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        runs = split.flatten().dictionary_encode()
+        distinct, count = runs.dictionary, len(self.known)
+        at = pc.index_in(distinct, self.known)
+        if at.null_count:
+            new = distinct.filter(at.is_null())
+            self.known = pa.concat_arrays([self.known, new])
+            self.known_ids = pa.concat_arrays([self.known_ids, self._encode_runs(new)])
+            at = pc.replace_with_mask(at, at.is_null(), pa.array(np.arange(count, len(self.known), dtype=np.int32)))
+        ids = self.known_ids.take(at.take(runs.indices))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if not self.known:
-            self.known.update((t, np.array([i], "<u4").tobytes()) for t, i in self.special.items())
-        new.difference_update(self.known)
-        if new:
-            self._learn(new)
-        known = self.known.__getitem__
-        return [b"".join(map(known, runs)) for runs in split]
+            # The runs of the last texts, among them all common ones, stay known.
+            self.known = pa.concat_arrays([self.fixed, distinct])
+            self.known_ids = pa.concat_arrays([self.fixed_ids, self.known_ids.take(at)])
+        ends = _ends(ids) // 4
+        flat = np.frombuffer(ids.buffers()[2], "<u4", ends[-1]) if ends[-1] else np.zeros(0, "<u4")
+        return flat, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self.tokens[ids].tolist())
 
 
+def _binary(ends: np.ndarray, data) -> pa.Array:
+    """Binary values that lie one after another in ``data``."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _ends(values: pa.Array) -> np.ndarray:
+    """Where each text or binary value starts, and the end of the last one."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset) if len(values) else np.zeros(1, np.int32)
+
+
 @lru_cache(1)
 def encoder(definition: str) -> WordBpe:
     """One encoder per worker, so that runs of text stay known from task to task."""
     return WordBpe(definition)
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, list[str | None]]]:
+def slices(column: pa.Array) -> Iterator[tuple[int, int, pa.Array]]:
     """Runs of texts with about SLICE_BYTES, as (first, last, texts)."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, "right")))
-        yield first, last, column.slice(first, last - first).to_pylist()
+        yield first, last, column.slice(first, last - first)
         first = last
 
 
@@ -221,9 +277,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", name: str
     def run(values: pa.Array):
         bpe = encoder(definition.value)
         for first, last, texts in slices(values):
-            ids = bpe.encode(texts)
-            ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
-            yield first, last, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            ids, ends = bpe.encode(texts)
+            yield first, last, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view("<i4")))
 
     return _with_made(docs, text, name, ArrayType(IntegerType()), run)
 

@@ -71,8 +71,10 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_col
         for batch in batches:
             for first, _, texts in slices(batch.column(1)):
                 row, number, length, crc = [], [], [], []
-                for i, ids in enumerate(bpe.encode(texts), first):
-                    ids += closing
+                flat, ends = bpe.encode(texts)
+                flat, ends = flat.tobytes(), (4 * ends).tolist()
+                for i, (a, b) in enumerate(zip(ends, ends[1:]), first):
+                    ids = flat[a:b] + closing
                     for k in range(0, len(ids), 4 * capacity):
                         part = ids[k:k + 4 * capacity]
                         row.append(i)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quoteflow.llm import bpe, packing
@@ -24,6 +25,18 @@ def test_ids_and_decoded_texts(spark):
         assert rows[i].decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_forgotten_runs(monkeypatch):
+    """An encoder that forgets runs after every slice still knows special tokens, and keeps little."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 1)
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        encoder = bpe.WordBpe(file.read())
+    known, rng = Tokenizer.from_file(bpe.default_vocabulary()), random.Random(9)
+    for texts in (MORE, [None, ""], [], [text(rng, 300), "x" * 31 + " " + "y" * 33, *MORE]):
+        ids, ends = encoder.encode(pa.array(["unread", *texts], pa.string())[1:])
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [known.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert len(encoder.known) < 500
+
+
 def test_packed_pieces(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, rng.choice((3, 40, 200, 900)))) for i in range(300)] + [(900, None), (901, ""), (None, "x")]
