@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 #: Runs of text remembered by a worker, bytes of text handled together, and entries of one array of pieces.
-REMEMBERED, SLICE_BYTES, TREE_CELLS = 900_000, 1 << 22, 1 << 17
+REMEMBERED, SLICE_BYTES, TREE_CELLS = 300_000, 1 << 21, 1 << 16
 #: Bytes of a piece that needs no tree.
 SHORT = 32
 _NONE = np.int64(1) << np.int64(60)
